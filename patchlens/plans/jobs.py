@@ -28,7 +28,7 @@ from .store import BatchTable, table_lock
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = StructType.fromDDL(
+COMMIT_SCHEMA_DDL = (
     "branch string, seq bigint, hash string, link string, version string, author_ts timestamp_ntz, "
     "commit_ts timestamp_ntz, description string, subsystem string, files array<string>, "
     "configs array<string>, config_note string, applicability string, severity string, "
@@ -36,23 +36,23 @@ COMMIT_SCHEMA = StructType.fromDDL(
     "fixes array<struct<depth:int,hash:string,resolved:boolean,link:string,author_ts:timestamp_ntz,"
     "commit_ts:timestamp_ntz,description:string,subsystem:string,files:string,configs:string>>"
 )
-ADVISORY_SCHEMA = StructType.fromDDL(
+ADVISORY_SCHEMA_DDL = (
     "source_url string, day date, msg_no bigint, fetched_at timestamp_ntz, cve_id string, description string"
 )
-FIX_SCHEMA = StructType.fromDDL(
+FIX_SCHEMA_DDL = (
     "source_url string, cve_id string, branch string, fixed_version string, fix_hash string, link string"
 )
 
 
 def commit_store(spark: SparkSession, root: str) -> BatchTable:
     """The enriched commit table, partitioned by branch."""
-    return BatchTable(spark, f"{root}/commits", COMMIT_SCHEMA, ["branch"])
+    return BatchTable(spark, f"{root}/commits", StructType.fromDDL(COMMIT_SCHEMA_DDL), ["branch"])
 
 
 def advisory_stores(spark: SparkSession, root: str) -> tuple[BatchTable, BatchTable]:
     """The advisory table and the long per-branch fix table."""
-    return (BatchTable(spark, f"{root}/advisories", ADVISORY_SCHEMA, []),
-            BatchTable(spark, f"{root}/cve_fixes", FIX_SCHEMA, ["branch"]))
+    return (BatchTable(spark, f"{root}/advisories", StructType.fromDDL(ADVISORY_SCHEMA_DDL), []),
+            BatchTable(spark, f"{root}/cve_fixes", StructType.fromDDL(FIX_SCHEMA_DDL), ["branch"]))
 
 
 @dataclass

@@ -8,6 +8,7 @@ import logging
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.exprs import commit_link, nullif_empty, strip_ws
 
@@ -33,7 +34,7 @@ BARE_FIX_PATTERN = r"(?iU)(?:and\s+)?fixed\s+in\s+(\d+\.\d+(?:\.\d+)?)\s+with\s+
 # Entities decoded natively; any other entity sends the page through
 # Python's html.unescape.
 _NATIVE_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                    ("&#x27;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
+                    ("&#x27;", "'"), ("&apos;", "'"), ("&nbsp;", "\u00a0"), ("&amp;", "&")]
 _ANY_ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
@@ -47,7 +48,7 @@ def _decode_native(c: Column) -> Column:
     return c
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else _html.unescape(v))
 
