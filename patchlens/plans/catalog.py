@@ -33,7 +33,7 @@ STABLE_ADDR = "stable@vger.kernel.example"
 SECURITY_ADDR = "security@kernel.example"
 
 # Example parameters of the parameterised queries.
-EXAMPLE_IDS = ["CVE-2024-20003", "cve-2024-20014", "CVE-2025-20000", "CVE-2025-20006"]
+EXAMPLE_IDS = ["CVE-2024-20012", "cve-2025-20013", "CVE-2024-20003", "CVE-2024-20010"]
 EXAMPLE_VERSION = ("6.1.y", "6.1.76")
 
 _memo: dict[tuple, DataFrame] = {}
