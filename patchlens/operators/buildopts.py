@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import ws_tokens
-from ..plans.checkpoints import cut_lineage
+from ..plans.checkpoints import broadcast_if_small, cut_lineage
 
 BUILTIN = "BUILTIN"
 MODULE = "MODULE"
@@ -43,6 +43,8 @@ _HOSTPROGS = r"hostprogs\s*[:+]?=\s*(.+)"
 
 _SYMBOL = r"^CONFIG_[A-Za-z0-9_]+$"
 _MAX_COMPOSITE_DEPTH = 1000
+# Settings of all tracked series together (about 10,000 symbols per file).
+_MAX_SETTINGS = 2_000_000
 
 
 def _dir_of(path: Column) -> Column:
@@ -297,7 +299,12 @@ def config_applicability(entries: DataFrame, configs: DataFrame, branch_settings
     has_cfg = branch_settings.select("branch").distinct().withColumn("_has", F.lit(True))
     e = entries.select("branch", "hash").join(configs.select("hash", "configs"), "hash", "left")
     sym = e.select("branch", "hash", F.explode("configs").alias("symbol"))
-    vals = sym.join(branch_settings.select("branch", "symbol", F.lower("value").alias("v")), ["branch", "symbol"])
+    # One configuration per series: its size is bounded by the symbol count of
+    # a build configuration, so after a count check it is broadcast and a
+    # heavily used symbol cannot skew a shuffle join.
+    settings = broadcast_if_small(branch_settings.select("branch", "symbol", F.lower("value").alias("v")),
+                                  _MAX_SETTINGS)
+    vals = sym.join(settings, ["branch", "symbol"])
     rank = vals.groupBy("branch", "hash").agg(
         F.max(F.when(F.col("v") == "y", 2).when(F.col("v") == "m", 1).otherwise(0)).alias("_r")
     )

@@ -351,7 +351,7 @@ def search_description(spark, folder):
 
 
 def search_config(spark, folder):
-    return _brief(filters.search_config(enriched(spark, folder), "not found"))
+    return _brief(filters.search_config(enriched(spark, folder), "config_kernel"))
 
 
 def search_any_column(spark, folder):

@@ -251,3 +251,16 @@ def test_query_rejects_bad_bounds(spark):
         raise AssertionError("bad bound accepted")
     except ValueError:
         pass
+
+
+def test_sort_positions_match_python(spark):
+    import random
+    from patchlens.operators.reshape import sort_rows
+    rng = random.Random(1)
+    rows = [("b%d" % (i % 3), i, "h%d" % i, rng.choice(["Alpha", "beta", None, "Gamma", "alpha"])) for i in range(300)]
+    df = spark.createDataFrame(rows, "branch string, seq bigint, hash string, description string").repartition(5)
+    for desc in (False, True):
+        got = {r["hash"]: r["pos"] for r in sort_rows(df, "description", desc).collect()}
+        exp = sorted(rows, key=lambda r: (r[0], r[1]))
+        exp = sorted(exp, key=lambda r: (r[3] or "").lower(), reverse=desc)
+        assert got == {r[2]: i + 1 for i, r in enumerate(exp)}
