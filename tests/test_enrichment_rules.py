@@ -92,3 +92,10 @@ def test_odd_tables_run(spark):
     assert catalog.parse_commit_export_query(spark, odd).count() == \
         spark.read.parquet(f"{odd}/commit_objects.parquet").select("hash").distinct().count()
     assert catalog.enrich_release_commits(spark, odd).where(F.col("severity").isNull()).count() == 0
+
+
+def test_rules_on_odd_tables(spark):
+    odd = data_folder("odd")
+    test_message_rules_match_python(spark, odd)
+    test_file_config_matches_tree_walk(spark, odd)
+    test_fix_chains_match_loop(spark, odd)
