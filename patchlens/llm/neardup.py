@@ -8,8 +8,9 @@ verified on the full shingle sets.
 
 Large buckets never give all their pairs. First every node is compared with the
 leader of each of its buckets, which joins nearly all of a group of copies.
-Then only pairs of different components remain to be compared, and all of
-them are, so no link found by a bucket is lost.
+Then only the nodes that a leader didn't join remain; these are compared with
+all others in the leader's buckets, in blocks whose pairs never become rows. So
+no link that a bucket shows is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ BANDS, ROWS = 32, 5  # a pair of similarity 0.8 shares no bucket with probabilit
 HASHES = BANDS * ROWS
 BATCH = 32
 MISS = 1e-6
+BLOCK = 2048  # nodes
 
 _FACTORS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _TERMS = mixed(np.arange(5001, 5001 + HASHES, dtype=np.uint64)).astype(np.uint32)
@@ -97,25 +99,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     none if all lack ids.
     """
     sketches = stored(docs.select("doc_id", "text").mapInArrow(
-        _sketch(words), "doc_id long, n_shingles long, node binary, text_key string, signature binary, buckets array<long>"), "sketches")
-    nodes = sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("text_key").alias("text_key"), F.first("signature").alias("signature"), F.first("buckets").alias("buckets"))
-    nodes = stored(nodes, "nodes")
+        _sketch(words), "doc_id long, n_shingles long, digest binary, text_key string, signature binary, buckets array<long>"), "sketches")
+    nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(
+        F.first("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature"),
+        F.first("buckets").alias("buckets"))
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("_last")).where("leader <> _last")
-    members = stored(members.join(leaders.drop("_last"), "bucket"), "bucket-members")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "bucket"), "bucket-members")
+    # The text that copies were made from shares more buckets with them than they do with each other.
+    central = members.groupBy("node").agg(F.sum("n").alias("central"))
+    leaders = (members.join(central, "node").groupBy("bucket")
+               .agg(F.max_by("node", F.struct("central", "node")).alias("leader")))
+    members = stored(members.join(leaders, "bucket").select("bucket", "node", "leader"), "led-buckets")
+    involved = nodes.join(members.select("node").distinct(), "node").select("node", "text_key")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    texts = stored(docs.select(F.md5(text.cast("binary")).alias("text_key"), text.alias("text"))
+                   .join(involved, "text_key").dropDuplicates(["text_key"]).select("node", "text"), "texts")
 
-    first = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(docs, nodes, first, words, percent, miss)
+    first = members.where("node <> leader").select(
+        F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
+    links = _verified(first, nodes, texts, words, percent, miss)
     roots = connected_components(links)
+    more = _left_over(members, roots, nodes, texts, words, percent, miss)
+    if not more.isEmpty():
+        roots = connected_components(links.union(more))
 
-    rest = _across_components(members, roots)
-    if not rest.isEmpty():
-        links = links.union(_verified(docs, nodes, rest.join(first, ["a", "b"], "left_anti"), words, percent, miss))
-        roots = connected_components(links)
-
-    placed = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = (sketches.select("doc_id", "n_shingles", "digest").join(nodes.select("digest", "node"), "digest", "left")
+              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     least = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return placed.join(least, "root", "left").select(
@@ -137,7 +149,7 @@ def _sketch(words: int):
                     pa.array([_text_key(t) for t in part["text"].to_pylist()], pa.string()),
                     pa.array([short[at[i]].tobytes() if i in at else None for i in range(len(sets))], pa.binary()),
                     pa.array([keys[at[i]] if i in at else None for i in range(len(sets))], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "node", "text_key", "signature", "buckets"])
+                ], ["doc_id", "n_shingles", "digest", "text_key", "signature", "buckets"])
     return run
 
 
@@ -145,29 +157,57 @@ def _text_key(text: str | None) -> str:
     return hashlib.md5((text or "").encode(), usedforsecurity=False).hexdigest()
 
 
-def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of a bucket whose nodes are in different components.
+def _left_over(members: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int,
+               miss: float) -> DataFrame:
+    """Links of the nodes outside their leaders' components with nodes of other components, one for each such component.
 
-    At least one node of such a pair is outside the component of the bucket's
-    leader, so members of that component are paired with the others only.
+    All nodes that share a leader are dealt into blocks, and every block meets
+    every block of the outside nodes.
     """
-    def root_of(node: str, root: str) -> DataFrame:
-        return roots.select(F.col("node").alias(node), F.col("root").alias(root))
-
-    own = (members.join(root_of("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-           .join(root_of("leader", "leading"), "leader", "left").withColumn("leading", F.coalesce("leading", "leader")))
-    own = stored(own.select("bucket", "node", "root", (F.col("root") == F.col("leading")).alias("led")), "bucket-roots")
-    outside = own.where("not led").select("bucket", F.col("node").alias("a"), F.col("root").alias("_a"))
-    pairs = own.join(outside, "bucket").where("root <> _a and (led or node < a)")
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-
-
-def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
+    own = (members.select("leader", "node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+           .join(roots.select(F.col("node").alias("leader"), F.col("root").alias("leading")), "leader", "left")
+           .select("leader", "node", "root", (F.col("root") != F.coalesce("leading", "leader")).alias("outside")))
+    own = stored(own, "led-nodes")
+    groups = (own.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("n"), F.ceil(F.count_if("outside") / BLOCK).alias("m"))
+              .where("m > 0"))
+    own = own.join(groups, "leader").join(nodes.select("node", "signature"), "node").join(texts, "node")
+
+    def dealt(rows: DataFrame, block: str, n: str, other: str, m: str) -> DataFrame:
+        return (rows.withColumn(block, F.pmod(F.xxhash64("node"), F.col(n)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(m) - 1)))
+                .select(*(F.col(c).alias(c) for c in ("leader", "block", "outside_block", "node", "root", "signature", "text")))
+                .groupBy("leader", "block", "outside_block"))
+
+    def compare(found: pa.Table, outside: pa.Table) -> pa.Table:
+        links: list[tuple[int, int]] = []
+        if found.num_rows and outside.num_rows:
+            sets, wanted = (shingle_sets(t["text"].combine_chunks(), words) for t in (found, outside))
+            sizes = np.array([len(s) for s in sets])
+            theirs, asked = (np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+                             for t in (found, outside))
+            nodes_of, roots_of = found["node"].to_numpy(), found["root"].to_numpy()
+            for node, root, signature, own_set in zip(outside["node"].to_pylist(), outside["root"].to_pylist(), asked, wanted):
+                at = np.flatnonzero(roots_of != root)
+                at = at[likely(theirs[at], np.broadcast_to(signature, (len(at), HASHES)), percent / 100, miss)]
+                if len(at):
+                    every = np.concatenate([sets[i] for i in at])
+                    place = np.minimum(np.searchsorted(own_set, every), len(own_set) - 1)
+                    common = np.add.reduceat(own_set[place] == every, np.cumsum(sizes[at]) - sizes[at], dtype=np.int64)
+                    at = at[100 * common >= percent * (len(own_set) + sizes[at] - common)]
+                    links += [(node, nodes_of[at[i]]) for i in np.unique(roots_of[at], return_index=True)[1]]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    every = dealt(own, "block", "n", "outside_block", "m")
+    return stored(every.cogroup(dealt(own.where("outside"), "outside_block", "m", "block", "n"))
+                  .applyInArrow(compare, "a long, b long"), "more-links")
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
     """The pairs that reach the threshold: sequential comparison of signatures, then of the full sets."""
     def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("_a", "_b"))
-            yield batch.take(pa.array(likely(left, right, percent / 100, miss))).select(["a", "b", "key_a", "key_b"])
+            yield batch.take(pa.array(likely(left, right, percent / 100, miss))).select(["a", "b"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,18 +217,10 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, p
                 linked = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(common, left, right)]
                 yield part.filter(pa.array(linked, pa.bool_())).select(["a", "b"])
 
-    def side(c: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(c), F.col("signature").alias(f"_{c}"), F.col("text_key").alias(f"key_{c}"))
-
-    likely_pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "key_a", "key_b", "_a", "_b")
-                          .mapInArrow(sieve, "a binary, b binary, key_a string, key_b string"), "likely-pairs")
-    wanted = likely_pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")).distinct()
-    text = F.coalesce(F.col("text"), F.lit(""))
-    texts = stored(docs.select(F.md5(text.cast("binary")).alias("text_key"), text.alias("text"))
-                   .join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]), "texts")
-
-    def text_of(c: str) -> DataFrame:
-        return texts.select(F.col("text_key").alias(f"key_{c}"), F.col("text").alias(f"_{c}"))
+    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        for c in ("a", "b"):
+            pairs = pairs.join(table.select(F.col("node").alias(c), F.col(column).alias(f"_{c}")), c)
+        return pairs.select("a", "b", "_a", "_b")
 
-    return stored(likely_pairs.join(text_of("a"), "key_a").join(text_of("b"), "key_b").select("a", "b", "_a", "_b")
-                  .mapInArrow(verify, "a binary, b binary"), "links")
+    likely_pairs = with_both(pairs, nodes, "signature").mapInArrow(sieve, "a long, b long")
+    return stored(with_both(likely_pairs, texts, "text").mapInArrow(verify, "a long, b long"), "links")
