@@ -29,6 +29,7 @@ from patchlens.llm.text import SpanHashes, as_bytes, chunks, mixed
 
 ANCHOR = 16
 LONGEST_RUN = 256
+KEY_BYTES = 50
 GATHERED_BYTES = 16 << 20  # text that one task describes before it sends runs on
 
 RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i8")])
@@ -96,6 +97,20 @@ def _unpacked(data: bytes) -> np.ndarray:
     return runs
 
 
+def suffix_keys(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The `length` bytes from each start, as sortable strings of at most KEY_BYTES.
+
+    A longer suffix is its first bytes and a 64-bit hash of the others, so an
+    index takes the same memory for any length.
+    """
+    shown = length if length <= KEY_BYTES else KEY_BYTES - 8
+    keys = np.lib.stride_tricks.sliding_window_view(data, shown)[starts]
+    if shown < length:
+        rest = SpanHashes(data).of(starts + shown, starts + length)
+        keys = np.concatenate([keys, rest[:, None].view(np.uint8)], axis=1)
+    return np.ascontiguousarray(keys).view(f"S{keys.shape[1]}")[:, 0]
+
+
 class SuffixLevels:
     """Sorted suffixes of all documents so far, each with the first document that has it."""
 
@@ -205,20 +220,21 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = SuffixLevels()
         for batch in batches:
-            data, offsets = as_bytes(batch["bytes"])
-            counts = np.maximum(0, np.diff(offsets) - length + 1)
-            row = np.repeat(np.arange(len(counts)), counts)
-            if not len(row):
-                continue
-            within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[offsets[row] + within]
-            earlier = np.flatnonzero(levels.add(suffixes.view(f"S{length}")[:, 0], batch["doc_id"].to_numpy()[row]))
-            # Neighbouring passages of one run make one span.
-            cuts = np.flatnonzero((np.diff(earlier) != 1) | (np.diff(row[earlier]) != 0)) + 1
-            first, last = earlier[np.append(0, cuts)[:len(earlier)]], earlier[np.append(cuts, len(earlier))[:len(earlier)] - 1]
-            begin = batch["start"].to_numpy()[row[first]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row[first])), pa.array(begin + within[first]),
-                                              pa.array(begin + within[last] + length)], ["doc_id", "start", "stop"])
+            for part in chunks(batch, "bytes"):
+                data, offsets = as_bytes(part["bytes"])
+                counts = np.maximum(0, np.diff(offsets) - length + 1)
+                row = np.repeat(np.arange(len(counts)), counts)
+                if not len(row):
+                    continue
+                within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                docs_of = part["doc_id"].to_numpy()[row]
+                earlier = np.flatnonzero(levels.add(suffix_keys(data, offsets[row] + within, length), docs_of))
+                # Neighbouring passages of one run make one span.
+                cuts = np.flatnonzero((np.diff(earlier) != 1) | (np.diff(row[earlier]) != 0)) + 1
+                first, last = earlier[np.append(0, cuts)[:len(earlier)]], earlier[np.append(cuts, len(earlier))[:len(earlier)] - 1]
+                begin = part["start"].to_numpy()[row[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(docs_of[first]), pa.array(begin + within[first]),
+                                                  pa.array(begin + within[last] + length)], ["doc_id", "start", "stop"])
 
     open_ = (found.where("anchor is not null").groupBy("doc_id")
              .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("open")))
