@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import ws_tokens
-from ..plans.checkpoints import broadcast_if_small, cut_lineage
+from ..plans.checkpoints import cut_lineage
 
 BUILTIN = "BUILTIN"
 MODULE = "MODULE"
@@ -42,7 +42,6 @@ _SUBDIR = r"subdir-\$\((CONFIG_[A-Za-z0-9_]+)\)\s*[:+]?=\s*(.+)"
 _HOSTPROGS = r"hostprogs\s*[:+]?=\s*(.+)"
 
 _SYMBOL = r"^CONFIG_[A-Za-z0-9_]+$"
-_MAX_COMPOSITE_DEPTH = 1000
 # Settings of all tracked series together (about 10,000 symbols per file).
 _MAX_SETTINGS = 2_000_000
 
@@ -134,7 +133,7 @@ def resolve_objects(rules: DataFrame) -> DataFrame:
     objects = rules.where(F.col("kind").isin("direct", "composite")).select("dir", "target").distinct()
     frontier = objects.select("dir", "target", F.col("target").alias("cur"), F.array("target").alias("seen"))
     resolved = []
-    for _ in range(_MAX_COMPOSITE_DEPTH):
+    while True:
         step = frontier.join(direct, ["dir", "cur"], "left").join(parent, ["dir", "cur"], "left")
         step = cut_lineage(step)
         resolved.append(step.where(F.col("d_res").isNotNull()).select("dir", "target", F.col("d_res").alias("result")))
@@ -143,8 +142,6 @@ def resolve_objects(rules: DataFrame) -> DataFrame:
         ).select("dir", "target", F.col("next").alias("cur"), F.array_append("seen", F.col("next")).alias("seen"))
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("composite objects nest deeper than %d levels" % _MAX_COMPOSITE_DEPTH)
     found = resolved[0]
     for r in resolved[1:]:
         found = found.unionByName(r)
@@ -302,8 +299,7 @@ def config_applicability(entries: DataFrame, configs: DataFrame, branch_settings
     # One configuration per series: its size is bounded by the symbol count of
     # a build configuration, so after a count check it is broadcast and a
     # heavily used symbol cannot skew a shuffle join.
-    settings = broadcast_if_small(branch_settings.select("branch", "symbol", F.lower("value").alias("v")),
-                                  _MAX_SETTINGS)
+    settings = branch_settings.select("branch", "symbol", F.lower("value").alias("v"))
     vals = sym.join(settings, ["branch", "symbol"])
     rank = vals.groupBy("branch", "hash").agg(
         F.max(F.when(F.col("v") == "y", 2).when(F.col("v") == "m", 1).otherwise(0)).alias("_r")

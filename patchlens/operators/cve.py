@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import version_key
 
-# Advisory fix hashes have at least 12 digits: a 12-character prefix is an
-# equi-join key (hash join instead of a nested loop); the full prefix test is
-# the residual condition.
+# Prefixes are matched by an equi-join on their first digits (a hash join, no
+# nested loop) with the full prefix test as the residual condition.
 FIX_KEY_WIDTH = 12
 TRACKED_BRANCHES = ["5.10.y", "6.1.y", "6.12.y"]
-# A pooled hash list comes from named advisories or user-given hashes.
-_MAX_POOL = 100_000
 
 
 def advisory_fixes(advisories: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -25,8 +22,14 @@ def advisory_fixes(advisories: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(commits: DataFrame) -> DataFrame:
-    return commits.withColumn("_h", F.lower("hash")).withColumn("_k", F.substring("_h", 1, FIX_KEY_WIDTH))
+def _key_width(*hashes: DataFrame) -> int:
+    """The digits that every hash (first column) has, FIX_KEY_WIDTH at most."""
+    found = [h.agg(F.min(F.length(h.columns[0]))).first()[0] for h in hashes]
+    return min([FIX_KEY_WIDTH, *(n for n in found if n is not None)])
+
+
+def _keyed(commits: DataFrame, width: int) -> DataFrame:
+    return commits.withColumn("_h", F.lower("hash")).withColumn("_k", F.substring("_h", 1, width))
 
 
 def cve_annotate(commits: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -36,11 +39,12 @@ def cve_annotate(commits: DataFrame, fixes: DataFrame) -> DataFrame:
     are aggregated per (branch, hash) before the join, matches are gathered per
     commit, and the row count never changes.
     """
+    width = _key_width(fixes.select("fix_key"))
     per_fix = fixes.groupBy("branch", "fix_key").agg(
         F.sort_array(F.collect_list(F.struct("seq", "cve_id"))).alias("_ids")
-    ).select("branch", "fix_key", F.substring("fix_key", 1, FIX_KEY_WIDTH).alias("_k"),
+    ).select("branch", "fix_key", F.substring("fix_key", 1, width).alias("_k"),
              F.transform("_ids", lambda s: s["cve_id"]).alias("_ids"))
-    keyed = _keyed(commits)
+    keyed = _keyed(commits, width)
     matched = (
         keyed.select("branch", "hash", "_h", "_k")
         .join(per_fix, ["branch", "_k"])
@@ -54,8 +58,9 @@ def cve_annotate(commits: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def cve_xref(commits: DataFrame, fixes: DataFrame) -> DataFrame:
     """Commits some same-branch fix names by hash prefix; each kept once (semi join)."""
-    keys = fixes.select("branch", "fix_key", F.substring("fix_key", 1, FIX_KEY_WIDTH).alias("_k")).distinct()
-    k = _keyed(commits)
+    width = _key_width(fixes.select("fix_key"))
+    keys = fixes.select("branch", "fix_key", F.substring("fix_key", 1, width).alias("_k")).distinct()
+    k = _keyed(commits, width)
     cond = (k["branch"] == keys["branch"]) & (k["_k"] == keys["_k"]) & k["_h"].startswith(keys["fix_key"])
     return k.join(keys, cond, "left_semi").drop("_h", "_k")
 
@@ -69,39 +74,36 @@ def cve_join_exact(commits: DataFrame, fixes: DataFrame, branch: str, only_match
     return rows.join(g, "_h", "inner" if only_matched else "left").drop("_h")
 
 
-def prefix_either_way(h: F.Column, items: list[str]) -> F.Column:
-    """The hash starts with one of the items or one of them starts with it (lower-cased)."""
-    lh = F.lower(h)
-    cond = F.lit(False)
-    for it in sorted(set(i.lower() for i in items)):
-        cond = cond | lh.startswith(F.lit(it)) | F.lit(it).startswith(lh)
-    return cond
+def matching_hashes(commits: DataFrame, hashes: DataFrame | list[str]) -> DataFrame:
+    """Commits whose hash starts with a listed one or is the start of one, case-blind; each kept once.
+
+    `hashes` is a list or a one-column DataFrame of any size; nulls match nothing.
+    """
+    if isinstance(hashes, list):
+        hashes = commits.sparkSession.createDataFrame([(h,) for h in hashes], "h string")
+    pool = hashes.select(F.lower(hashes.columns[0]).alias("_item")).where("_item is not null").distinct()
+    width = _key_width(pool, commits.select("hash"))
+    pool = pool.withColumn("_item_k", F.substring("_item", 1, width))
+    either = F.col("_h").startswith(F.col("_item")) | F.col("_item").startswith(F.col("_h"))
+    return _keyed(commits, width).join(pool, (F.col("_k") == F.col("_item_k")) & either, "left_semi").drop("_h", "_k")
 
 
-def fix_hash_pool(fixes: DataFrame, ids: list[str], branches: list[str] | None = None) -> list[str]:
-    """Fix hashes of the named advisories over the chosen branches (bounded by the IDs named)."""
-    ups = [i.upper() for i in ids]
-    f = fixes.where(F.upper("cve_id").isin(ups))
-    if branches:
-        f = f.where(F.col("branch").isin(branches))
-    pool = f.select("fix_key").distinct().limit(_MAX_POOL + 1).collect()
-    if len(pool) > _MAX_POOL:
-        raise ValueError("too many fix hashes for the named advisories")
-    return [r["fix_key"] for r in pool if r["fix_key"] is not None]
+def fix_hash_pool(fixes: DataFrame, ids: list[str], branches: list[str] | None = None) -> DataFrame:
+    """Fix hashes (`fix_key`) of the named advisories over the chosen branches."""
+    f = fixes.where(F.upper("cve_id").isin([i.upper() for i in ids]))
+    return (f.where(F.col("branch").isin(branches)) if branches else f).select("fix_key")
 
 
 def commits_for_cves(commits: DataFrame, fixes: DataFrame, ids: list[str], hashes: list[str] = (),
                      branches: list[str] | None = None) -> DataFrame:
     """Commits fixing the named advisories, plus explicitly named hashes.
 
-    The pool of hashes is pooled over the chosen branches; rows of those
-    branches match by prefix in either direction. An empty pool gives no rows.
+    The hashes are pooled over the chosen branches; rows of those branches match
+    by prefix in either direction. An empty pool gives no rows.
     """
-    pool = fix_hash_pool(fixes, ids, branches) + [h.lower() for h in hashes]
+    named = commits.sparkSession.createDataFrame([(h,) for h in hashes], "fix_key string")
     rows = commits if not branches else commits.where(F.col("branch").isin(branches))
-    if not pool:
-        return rows.where(F.lit(False))
-    return rows.where(prefix_either_way(F.col("hash"), pool))
+    return matching_hashes(rows, fix_hash_pool(fixes, ids, branches).union(named))
 
 
 def lookup_cves(advisories: DataFrame, fixes: DataFrame, ids: list[str],

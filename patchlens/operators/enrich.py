@@ -27,8 +27,7 @@ COMMIT_COLUMNS = [
 
 def classify_severity(commits: DataFrame) -> DataFrame:
     """(hash, severity, severity_reason) from each commit's full message."""
-    s = severity("message")
-    return commits.select("hash", s["severity"].alias("severity"), s["severity_reason"].alias("severity_reason"))
+    return commits.select("hash", F.inline(F.array(severity("message"))))
 
 
 def detect_cc_tags(commits: DataFrame, stable_addr: str = STABLE_LIST,
@@ -48,11 +47,11 @@ def extract_subsystem(commits: DataFrame) -> DataFrame:
 def commit_details(commits: DataFrame, file_config: DataFrame, stable_addr: str = STABLE_LIST,
                    security_addr: str = SECURITY_LIST) -> DataFrame:
     """Per-commit derived fields: subsystem, severity, Cc flags, configs and note."""
-    sev = severity("message")
-    base = commits.select(
+    # `inline` gives both fields from one run of the rules.
+    base = commits.select("*", F.inline(F.array(severity("message")))).select(
         "hash", "author_ts", "commit_ts", "description", "files",
         subsystem("description").alias("subsystem"),
-        sev["severity"].alias("severity"), sev["severity_reason"].alias("severity_reason"),
+        "severity", "severity_reason",
         cc_line_mentions("message", stable_addr).alias("cc_stable"),
         cc_line_mentions("message", security_addr).alias("cc_security"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import parse_day, render_config, version_key
-from .cve import prefix_either_way
+from .cve import matching_hashes
 
 _VERSION = re.compile(r"^\d+(\.\d+)*$")
 
@@ -21,7 +21,7 @@ def filter_branch(commits: DataFrame, branches: list[str] | None = None) -> Data
 
 def filter_hash(commits: DataFrame, hashes: list[str]) -> DataFrame:
     """Full or abbreviated hashes, prefix in either direction, case-blind."""
-    return commits.where(prefix_either_way(F.col("hash"), list(hashes)))
+    return matching_hashes(commits, list(hashes))
 
 
 def filter_severity(commits: DataFrame, levels: list[str]) -> DataFrame:

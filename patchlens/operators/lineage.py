@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import version_key
 from ..functions.messages import fixes_ref, upstream_id
-from ..plans.checkpoints import broadcast_if_small, cut_lineage
+from ..plans.checkpoints import cut_lineage
 from ..sources.tags import numeric_tags
 
 # Abbreviated hashes have at least 7 digits, so a 7-character prefix is a
 # safe equi-join key; the full prefix test stays as a residual condition.
 _PREFIX_KEY = 7
-_MAX_CHAIN = 10_000
+# This many doublings rank a line of 2^64 commits; only a commit that is its own ancestor needs more.
 _MAX_DOUBLING = 64
-# Release tags number one per release and series; far below this bound.
-_TAG_BROADCAST_ROWS = 200_000
 
 
 def extract_fixes_ref(commits: DataFrame) -> DataFrame:
@@ -35,7 +33,8 @@ def resolve_short_hashes(refs: DataFrame, commits: DataFrame) -> DataFrame:
         F.lower(F.substring("fixes_ref", 1, _PREFIX_KEY)).alias("_k"),
     )
     c = commits.select(F.col("hash").alias("_cand"), F.lower(F.substring("hash", 1, _PREFIX_KEY)).alias("_k"))
-    m = r.join(c, "_k", "left").where(F.col("_cand").isNull() | F.lower("_cand").startswith(F.col("_ref")))
+    # The full test belongs to the join: as a filter behind it, a reference that only shares its first digits would vanish.
+    m = r.join(c, (r["_k"] == c["_k"]) & F.lower("_cand").startswith(F.col("_ref")), "left")
     agg = m.groupBy("hash", "fixes_ref").agg(
         F.count("_cand").alias("_n"), F.first("_cand", ignorenulls=True).alias("_t")
     )
@@ -64,7 +63,7 @@ def fix_chain_keys(roots: DataFrame, edges: DataFrame) -> DataFrame:
         "root", F.col("root").alias("cur"), F.lit(0).alias("depth"), F.array("root").alias("seen")
     )
     found = []
-    for _ in range(_MAX_CHAIN):
+    while True:
         step = frontier.join(edges.withColumnRenamed("hash", "cur"), "cur").where(
             ~F.array_contains("seen", F.col("target"))
         ).select(
@@ -77,8 +76,6 @@ def fix_chain_keys(roots: DataFrame, edges: DataFrame) -> DataFrame:
         )
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("Fixes chain longer than %d commits" % _MAX_CHAIN)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
@@ -116,7 +113,7 @@ def commit_positions(commits: DataFrame) -> DataFrame:
         if nxt.where("_moved").isEmpty():
             break
     else:
-        raise RuntimeError("history lines too long to rank")
+        raise ValueError("a commit is its own ancestor")
     return state.select("hash", F.col("anc").alias("root"), F.col("dist").alias("depth"))
 
 
@@ -147,7 +144,6 @@ def assign_releases(commits: DataFrame, release_tags: DataFrame, positions: Data
         "branch", "version", "vkey", "root", F.col("depth").alias("hi"),
         F.when(F.col("_prev.root") == F.col("root"), F.col("_prev.depth")).otherwise(F.lit(-1)).alias("lo"),
     )
-    ranges = broadcast_if_small(ranges, _TAG_BROADCAST_ROWS)
     c = pos.join(commits.select("hash", "description"), "hash")
     hit = c.join(ranges, (c["root"] == ranges["root"]) & (c["depth"] <= ranges["hi"]) & (c["depth"] > ranges["lo"]))
     out = hit.select("branch", "version", "hash", "description", "vkey", c["depth"].alias("depth"))
@@ -199,7 +195,6 @@ def first_containing_tag(commits: DataFrame, release_tags: DataFrame, entries: D
         F.coalesce(F.lag("depth").over(w_asc), F.lit(-1)).alias("lo"),
         F.col("_best.tag").alias("tag"),
     )
-    intervals = broadcast_if_small(intervals, _TAG_BROADCAST_ROWS)
     c = pos
     hit = c.join(intervals, (c["root"] == intervals["root"]) & (c["depth"] <= intervals["hi"]) & (c["depth"] > intervals["lo"]))
     tagged = hit.select(c["hash"].alias("hash"), F.regexp_replace("tag", "^v", "").alias("_tagv"))

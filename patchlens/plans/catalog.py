@@ -643,7 +643,3 @@ def read_commit_csv(spark, folder):
 def refresh_stream(spark, folder):
     from ..streaming.refresh import run_refresh_stream
     return run_refresh_stream(spark, folder, fresh_dir(spark, "stream"), STABLE_ADDR, SECURITY_ADDR)
-
-
-def exclusions_entries(spark, folder):
-    return exclusions.parse_exclusions(_t(spark, folder, "exclusion_lines"))

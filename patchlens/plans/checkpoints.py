@@ -1,14 +1,13 @@
-"""Shared working folder, lineage cuts and size-checked broadcasts."""
+"""Shared working folder and lineage cuts."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import threading
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _lock = threading.Lock()
 
@@ -23,6 +22,8 @@ def work_dir(spark: SparkSession) -> str:
     with _lock:
         d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not d:
+            if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             d = tempfile.mkdtemp(prefix="patchlens-")
             spark.conf.set("spark.checkpoint.dir", d)
         if spark.sparkContext.getCheckpointDir() is None:
@@ -41,29 +42,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the row count is proven to be at most max_rows.
-
-    The count is one cheap action on an already small input; above the bound
-    the plan is left to the optimizer (sort-merge or adaptive broadcast).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at path."""
+    """Whether a Parquet table lies at path; any error but its absence is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a `file:` URI (used only for local sessions)."""
-    return path[len("file:"):] if path.startswith("file:") else path
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
-__all__ = ["work_dir", "fresh_dir", "cut_lineage", "broadcast_if_small", "path_exists", "local_path", "os"]
+__all__ = ["work_dir", "fresh_dir", "cut_lineage", "path_exists"]

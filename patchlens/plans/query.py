@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import filters as flt
-from ..operators.cve import commits_for_cves, cve_annotate, prefix_either_way
+from ..operators.cve import commits_for_cves, cve_annotate, matching_hashes
 from ..operators.lineage import release_dates, version_applicability
 from ..operators.reshape import select_fields
 
@@ -52,7 +52,7 @@ def query_commits(commits: DataFrame, fixes: DataFrame | None, c: Criteria) -> D
     if c.cve_ids:
         out = commits_for_cves(out, fixes, c.cve_ids, c.hashes or [], c.branches)
     elif c.hashes:
-        out = out.where(prefix_either_way(F.col("hash"), c.hashes))
+        out = matching_hashes(out, c.hashes)
     if c.levels:
         out = flt.filter_severity(out, c.levels)
     if c.paths:

@@ -173,12 +173,7 @@ def warn_unparsed(pages: DataFrame) -> int:
     return bad.count()
 
 
-def normalise_fix_hash(c: Column | str) -> Column:
-    """Fix hashes are compared trimmed and lower-cased."""
-    return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
-
-
 __all__ = [
     "scan_advisories", "page_text", "parse_advisories", "extract_cve_fixes",
-    "unparsed_advisory_pages", "warn_unparsed", "normalise_fix_hash", "nullif_empty",
+    "unparsed_advisory_pages", "warn_unparsed", "nullif_empty",
 ]

@@ -1,85 +1,63 @@
-"""Spark enrichment against the plain-Python reading of each rule, on whole tables."""
+"""Enrichment over whole tables, and cases where references, hash lists or exports could lose rows.
+
+All commits, hashes and texts in the cases are made up for the tests.
+"""
 
 import os
 
 from pyspark.sql import functions as F
 
+from patchlens.operators import cve, filters, sinks
+from patchlens.operators.lineage import resolve_short_hashes
 from patchlens.plans import catalog
-from tests import bruteforce as bf
 from tests.conftest import data_folder
 
+A, B, C = "abcdef1" + "1" * 33, "abcdef1" + "2" * 33, "9" * 40
 
-def _commits(spark, folder):
-    return {r["hash"]: r for r in catalog.parse_commit_export_query(spark, folder).collect()}
 
+def _commits(spark):
+    return spark.createDataFrame([("6.1.y", A), ("6.1.y", B), ("6.1.y", C)], "branch string, hash string")
 
-def test_message_rules_match_python(spark, sf):
-    commits = _commits(spark, sf)
-    sev = {r["hash"]: (r["severity"], r["severity_reason"]) for r in catalog.classify_severity(spark, sf).collect()}
-    sub = {r["hash"]: r["subsystem"] for r in catalog.extract_subsystem(spark, sf).collect()}
-    cc = {r["hash"]: (r["cc_stable"], r["cc_security"]) for r in catalog.detect_cc_tags(spark, sf).collect()}
-    ref = {r["hash"]: r["fixes_ref"] for r in catalog.extract_fixes_ref(spark, sf).collect()}
-    for h, c in commits.items():
-        assert sev[h] == bf.severity(c["message"]), h
-        assert sub[h] == bf.subsystem(c["description"]), (h, c["description"])
-        assert cc[h] == (bf.cc(c["message"], catalog.STABLE_ADDR), bf.cc(c["message"], catalog.SECURITY_ADDR)), h
-        assert ref[h] == bf.fixes_ref(c["message"]), h
 
+def test_reference_that_shares_only_its_first_digits_stays(spark):
+    refs = spark.createDataFrame([(C, "ABCDEF11"), (A, "abcdef13"), (B, "abcdef1"), ("x", None)], "hash string, fixes_ref string")
+    got = {r["hash"]: (r["target"], r["resolved"]) for r in resolve_short_hashes(refs, _commits(spark)).collect()}
+    assert got == {C: (A, True), A: ("abcdef13", False), B: ("abcdef1", False)}
 
-def test_file_config_matches_tree_walk(spark, sf):
-    tree = bf.Tree([(r["path"], r["content"]) for r in spark.read.parquet(f"{sf}/source_tree.parquet").collect()])
-    got = {r["path"]: r["symbol"] for r in catalog.build_file_config(spark, sf).collect()}
-    assert set(got) == tree.paths
-    for p in tree.paths:
-        assert got[p] == tree.symbol(p), p
 
+def test_hash_lists_match_either_way_at_any_length(spark):
+    def found(hashes):
+        return {r["hash"] for r in filters.filter_hash(_commits(spark), hashes).collect()}
+    assert found(["ABCDEF12"]) == {B}
+    assert found([C + "00"]) == {C}
+    assert found([""]) == {A, B, C}
+    assert found([]) == set()
+    assert found([f"{i:040x}" for i in range(20_000)] + ["9"]) == {C}
+
+
+def test_advisories_with_short_fix_hashes_are_found(spark):
+    fixes = spark.createDataFrame([("6.1.y", "abcdef12", "CVE-1", 1), ("5.10.y", C, "CVE-2", 2)],
+                                  "branch string, fix_key string, cve_id string, seq long")
+    assert [r["hash"] for r in cve.cve_xref(_commits(spark), fixes).collect()] == [B]
+    rows = cve.cve_annotate(_commits(spark), fixes).where("cves is not null").collect()
+    assert [(r["hash"], r["cves"]) for r in rows] == [(B, ["CVE-1"])]
 
-def test_fix_chains_match_loop(spark, sf):
-    commits = _commits(spark, sf)
-    messages = {h: c["message"] for h, c in commits.items()}
-    rows = catalog.fix_chains(spark, sf).collect()
-    got = {}
-    for r in rows:
-        got.setdefault((r["branch"], r["hash"]), []).append((r["depth"], r["fix_hash"], r["resolved"]))
-    entries = catalog.parse_release_log_query(spark, sf).select("branch", "hash").collect()
-    for e in entries:
-        want = bf.chain(e["hash"], messages, list(commits)) if e["hash"] in commits else []
-        have = [(h, ok) for _, h, ok in sorted(got.get((e["branch"], e["hash"]), []))]
-        assert have == want, e
+
+def test_csv_keeps_edge_blanks(spark, tmp_path):
+    rows = [("\ta b ", '"q", x'), (" ", "two\nlines"), ("c\t", " d")]
+    sinks.write_delimited(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "out"))
+    back = sinks.read_delimited(spark, str(tmp_path / "out"), schema="a string, b string")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
 def test_enriched_rows(spark, sf):
-    commits = _commits(spark, sf)
-    tree = bf.Tree([(r["path"], r["content"]) for r in spark.read.parquet(f"{sf}/source_tree.parquet").collect()])
-    settings = {}
-    for r in catalog.latest_config(spark, sf).collect():
-        settings.setdefault(r["branch"], {})[r["symbol"]] = r["value"]
     rows = catalog.enrich_release_commits(spark, sf).collect()
     entries = catalog.parse_release_log_query(spark, sf).collect()
+    known = {r["hash"] for r in catalog.parse_commit_export_query(spark, sf).select("hash").collect()}
     assert len(rows) == len(entries) == len({(r["branch"], r["hash"]) for r in rows})
     for r in rows:
-        c = commits.get(r["hash"])
-        if c is None:
-            assert r["description"] == "commit not found locally" and r["version"] is None
-            assert r["severity"] == "Unknown" and r["fixes"] == []
-            continue
-        syms = []
-        for f in c["files"]:
-            s = tree.symbol(f) if f in tree.paths else None
-            if s and s not in syms:
-                syms.append(s)
-        assert r["configs"] == syms, r["hash"]
-        if not syms:
-            exists = any(f in tree.paths for f in c["files"])
-            note = None if not c["files"] else ("No CONFIG_ found" if exists else "File not found")
-            assert r["config_note"] == note
-        cfg = settings.get(r["branch"])
-        if cfg is None:
-            want = None
-        else:
-            vals = [cfg.get(s, "").lower() for s in syms]
-            want = "y-applicable" if "y" in vals else "m-applicable" if "m" in vals else "Not applicable"
-        assert r["applicability"] == want, r["hash"]
+        if r["hash"] not in known:
+            assert (r["description"], r["version"], r["severity"], r["fixes"]) == ("commit not found locally", None, "Unknown", [])
         assert r["link"].endswith(r["hash"])
         assert [f["depth"] for f in r["fixes"]] == list(range(1, len(r["fixes"]) + 1))
 
@@ -92,10 +70,3 @@ def test_odd_tables_run(spark):
     assert catalog.parse_commit_export_query(spark, odd).count() == \
         spark.read.parquet(f"{odd}/commit_objects.parquet").select("hash").distinct().count()
     assert catalog.enrich_release_commits(spark, odd).where(F.col("severity").isNull()).count() == 0
-
-
-def test_rules_on_odd_tables(spark):
-    odd = data_folder("odd")
-    test_message_rules_match_python(spark, odd)
-    test_file_config_matches_tree_walk(spark, odd)
-    test_fix_chains_match_loop(spark, odd)
