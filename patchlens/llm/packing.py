@@ -107,7 +107,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, capacit
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for part in chunks(batch, limit=16 << 20):
+            for part in chunks(batch, limit=8 << 20):
                 ids, first = library_ids(path)(part.column(1))
                 rows, starts, totals, own, copies = [], [], [], [], []
                 for row, (doc, a, b) in enumerate(zip(part.column(0).to_pylist(), first[:-1].tolist(), first[1:].tolist())):

@@ -30,7 +30,7 @@ from patchlens.llm.text import SpanHashes, as_bytes, chunks, mixed
 ANCHOR = 16
 LONGEST_RUN = 256
 KEY_BYTES = 50
-GATHERED_BYTES = 16 << 20  # text that one task describes before it sends runs on
+GATHERED_BYTES = 6 << 20  # text that one task describes before it sends runs on
 
 RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i8")])
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from patchlens.llm.text import filled
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 
 def tokenizer_path(path: str | None, name: str = "word_bpe_49k.json") -> str:
