@@ -1,20 +1,16 @@
-"""Commit graph work: Fixes chains, release assignment, tags and backports."""
+"""Links between commits: Fixes chains, backports and version applicability."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import version_key
 from ..functions.messages import fixes_ref, upstream_id
 from ..plans.checkpoints import cut_lineage
-from ..sources.tags import numeric_tags
 
 # Abbreviated hashes have at least 7 digits, so a 7-character prefix is a
 # safe equi-join key; the full prefix test stays as a residual condition.
 _PREFIX_KEY = 7
-# This many doublings rank a line of 2^64 commits; only a commit that is its own ancestor needs more.
-_MAX_DOUBLING = 64
 
 
 def extract_fixes_ref(commits: DataFrame) -> DataFrame:
@@ -82,128 +78,6 @@ def fix_chain_keys(roots: DataFrame, edges: DataFrame) -> DataFrame:
     return out
 
 
-def commit_positions(commits: DataFrame) -> DataFrame:
-    """(hash, root, depth): each commit's position on its first-parent line.
-
-    Pointer doubling: every round each commit jumps to its pointer's pointer,
-    so lines of length n are ranked in log2(n) joins. A parent missing from
-    the export ends a line (that commit is a root, depth 0).
-    """
-    known = commits.select("hash")
-    first_parent = commits.select("hash", F.get("parents", 0).alias("p"))
-    linked = first_parent.join(known.withColumnRenamed("hash", "p").withColumn("_in", F.lit(True)), "p", "left")
-    state = linked.select(
-        "hash",
-        F.when(F.col("_in"), F.col("p")).otherwise(F.col("hash")).alias("anc"),
-        F.when(F.col("_in"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist"),
-    )
-    state = cut_lineage(state)
-    for _ in range(_MAX_DOUBLING):
-        nxt = state.join(
-            state.select(F.col("hash").alias("anc"), F.col("anc").alias("a2"), F.col("dist").alias("d2")), "anc", "left"
-        )
-        jump = F.col("a2").isNotNull() & (F.col("a2") != F.col("anc"))
-        nxt = cut_lineage(nxt.select(
-            "hash",
-            F.when(jump, F.col("a2")).otherwise(F.col("anc")).alias("anc"),
-            F.when(jump, F.col("dist") + F.col("d2")).otherwise(F.col("dist")).alias("dist"),
-            jump.alias("_moved"),
-        ))
-        state = nxt.drop("_moved")
-        if nxt.where("_moved").isEmpty():
-            break
-    else:
-        raise ValueError("a commit is its own ancestor")
-    return state.select("hash", F.col("anc").alias("root"), F.col("dist").alias("depth"))
-
-
-def assign_releases(commits: DataFrame, release_tags: DataFrame, positions: DataFrame | None = None,
-                    start: dict[str, str] | None = None) -> DataFrame:
-    """Rebuild each branch's release log from the history.
-
-    For each numeric patch tag T above the series' start tag, P is the
-    highest existing numeric tag below T. The commits reachable from T and not
-    from P are those on T's line at or below T's depth and, when P lies on the
-    same line, above P's depth. Tags are few (one per release), so their
-    (line, depth interval) table is broadcast after a row-count check and each
-    commit finds its interval by a range condition: a range join, with no
-    pairwise expansion of commits.
-    """
-    pos = positions if positions is not None else commit_positions(commits)
-    tags = numeric_tags(release_tags, with_series_tag=False)
-    tags = tags.join(pos, "hash", "left")
-    w = Window.partitionBy("branch").orderBy("vkey")
-    tags = tags.withColumn("_first", F.first("version").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    if start:
-        start_map = F.create_map(*[x for k, v in start.items() for x in (F.lit(k), F.lit(v.lstrip("v")))])
-        tags = tags.withColumn("_start", F.coalesce(start_map[F.col("branch")], F.col("_first")))
-    else:
-        tags = tags.withColumn("_start", F.col("_first"))
-    tags = tags.withColumn("_prev", F.lag(F.struct("version", "root", "depth")).over(w))
-    ranges = tags.where((F.col("vkey") > version_key("_start")) & F.col("root").isNotNull()).select(
-        "branch", "version", "vkey", "root", F.col("depth").alias("hi"),
-        F.when(F.col("_prev.root") == F.col("root"), F.col("_prev.depth")).otherwise(F.lit(-1)).alias("lo"),
-    )
-    c = pos.join(commits.select("hash", "description"), "hash")
-    hit = c.join(ranges, (c["root"] == ranges["root"]) & (c["depth"] <= ranges["hi"]) & (c["depth"] > ranges["lo"]))
-    out = hit.select("branch", "version", "hash", "description", "vkey", c["depth"].alias("depth"))
-    # seq: release order, then parents before children. Release ranks come from
-    # the small tag table; depth orders commits within a release.
-    rank = ranges.select("branch", "version", F.dense_rank().over(Window.partitionBy("branch").orderBy("vkey")).alias("_r"))
-    rows = out.join(rank, ["branch", "version"]).select(
-        "branch", "version", "hash", "description",
-        (F.col("_r").cast("bigint") * F.lit(1_000_000_000_000) + F.col("depth")).alias("seq"),
-    )
-    # Overlapping ranges (a previous tag off the line) keep the earliest release.
-    first = F.min_by(F.struct("version", "description", "seq"), "seq")
-    return rows.groupBy("branch", "hash").agg(first.alias("r")).select(
-        "branch", "r.version", "hash", "r.description", "r.seq")
-
-
-def tag_order_key(tag_col) -> F.Column:
-    """Tag order: digit runs as integers; an -rcN tag sorts before its release."""
-    digits = F.transform(F.regexp_extract_all(tag_col, F.lit(r"(\d+)"), 1), lambda d: d.cast("bigint"))
-    rc = F.regexp_extract(tag_col, r"-rc(\d+)", 1)
-    base = F.transform(F.regexp_extract_all(F.regexp_replace(tag_col, r"-rc\d+.*$", ""), F.lit(r"(\d+)"), 1),
-                       lambda d: d.cast("bigint"))
-    return F.when(rc != "", F.struct(base.alias("k"), F.lit(0).alias("final"), rc.cast("bigint").alias("rc"))).otherwise(
-        F.struct(digits.alias("k"), F.lit(1).alias("final"), F.lit(0).cast("bigint").alias("rc"))
-    )
-
-
-def first_containing_tag(commits: DataFrame, release_tags: DataFrame, entries: DataFrame,
-                         positions: DataFrame | None = None) -> DataFrame:
-    """(hash, version): logged version if any, else the lowest tag that reaches the commit.
-
-    On a first-parent line a tag reaches every commit at or below its depth.
-    Per line the tags are sorted by depth and given the suffix minimum of
-    their order key; each commit then takes the interval (previous tag depth,
-    tag depth] it falls into. The tag table is small and broadcast after a
-    count check, so commits are never paired with more than their own line's
-    tags in the range condition.
-    """
-    pos = positions if positions is not None else commit_positions(commits)
-    tags = release_tags.join(pos, "hash").select(
-        "tag", "root", "depth", tag_order_key(F.col("tag")).alias("okey")
-    )
-    w_desc = Window.partitionBy("root").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, 0)
-    best = tags.withColumn("_best", F.min(F.struct("okey", "tag")).over(w_desc))
-    by_depth = best.groupBy("root", "depth").agg(F.min("_best").alias("_best"))
-    w_asc = Window.partitionBy("root").orderBy("depth")
-    intervals = by_depth.select(
-        "root", F.col("depth").alias("hi"),
-        F.coalesce(F.lag("depth").over(w_asc), F.lit(-1)).alias("lo"),
-        F.col("_best.tag").alias("tag"),
-    )
-    c = pos
-    hit = c.join(intervals, (c["root"] == intervals["root"]) & (c["depth"] <= intervals["hi"]) & (c["depth"] > intervals["lo"]))
-    tagged = hit.select(c["hash"].alias("hash"), F.regexp_replace("tag", "^v", "").alias("_tagv"))
-    logged = entries.groupBy("hash").agg(F.min_by("version", "seq").alias("_logv"))
-    return commits.select("hash").join(logged, "hash", "left").join(tagged, "hash", "left").select(
-        "hash", F.coalesce("_logv", "_tagv").alias("version")
-    )
-
-
 def find_backports(entries: DataFrame, commits: DataFrame) -> DataFrame:
     """(branch, upstream_id, hash): the branch commit carrying each mainline commit.
 

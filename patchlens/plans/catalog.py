@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import buildopts, cve, filters, lineage, reshape, sinks, stats
+from ..operators import buildopts, cve, filters, history, lineage, reshape, sinks, stats
 from ..operators import enrich as enr
 from ..sources import advisories as adv_src
 from ..sources import build_config, exclusions, release_log, run_history, tags
@@ -403,17 +403,12 @@ def version_applicable_report(spark, folder):
         "branch", "hash", "version", "description", "severity", "subsystem", "version_applicability")
 
 
-def _positions(spark, folder):
-    return _remember(spark, folder, "positions", lambda: lineage.commit_positions(_commits(spark, folder)))
-
-
 def assign_releases(spark, folder):
-    return lineage.assign_releases(_commits(spark, folder), _t(spark, folder, "release_tags"), _positions(spark, folder))
+    return history.assign_releases(_commits(spark, folder), _t(spark, folder, "release_tags"))
 
 
 def first_containing_tag(spark, folder):
-    return lineage.first_containing_tag(_commits(spark, folder), _t(spark, folder, "release_tags"),
-                                        _entries(spark, folder), _positions(spark, folder))
+    return history.first_containing_tag(_commits(spark, folder), _t(spark, folder, "release_tags"), _entries(spark, folder))
 
 
 def find_backports(spark, folder):
