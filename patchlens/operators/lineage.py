@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.messages import fixes_ref, upstream_id
@@ -126,6 +126,18 @@ def release_dates(commits: DataFrame) -> DataFrame:
     )
 
 
+def applicability_label(released: str) -> Column:
+    """Whether the commit that a row's `fixes` end at is older than the release date in column `released`."""
+    deepest = F.try_element_at("fixes", F.lit(-1))
+    return (
+        F.when(F.col(released).isNull(), F.lit("Unknown (version not found)"))
+        .when(F.coalesce(F.size("fixes"), F.lit(0)) <= 0, F.lit("No Fixes"))
+        .when(deepest["commit_ts"].isNull(), F.lit("Unknown"))
+        .when(deepest["commit_ts"] < F.col(released), F.lit("Applicable"))
+        .otherwise(F.lit("Not Applicable"))
+    )
+
+
 def version_applicability(commits: DataFrame, branch: str, version: str,
                           dates: DataFrame | None = None) -> DataFrame:
     """(branch, hash, version_applicability) for one branch against release V.
@@ -138,12 +150,4 @@ def version_applicability(commits: DataFrame, branch: str, version: str,
         (F.col("branch") == branch) & (F.col("version") == version)
     ).select("branch", F.col("release_ts").alias("_d"))
     rows = commits.where(F.col("branch") == branch)
-    deepest = F.try_element_at("fixes", F.lit(-1))
-    label = (
-        F.when(F.col("_d").isNull(), F.lit("Unknown (version not found)"))
-        .when(F.coalesce(F.size("fixes"), F.lit(0)) <= 0, F.lit("No Fixes"))
-        .when(deepest["commit_ts"].isNull(), F.lit("Unknown"))
-        .when(deepest["commit_ts"] < F.col("_d"), F.lit("Applicable"))
-        .otherwise(F.lit("Not Applicable"))
-    )
-    return rows.join(F.broadcast(d), "branch", "left").withColumn("version_applicability", label).drop("_d")
+    return rows.join(F.broadcast(d), "branch", "left").withColumn("version_applicability", applicability_label("_d")).drop("_d")

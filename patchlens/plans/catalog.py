@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import buildopts, cve, filters, history, lineage, reshape, sinks, stats
+from ..operators import buildopts, cve, exposure, filters, history, lineage, reshape, sinks, stats
 from ..operators import enrich as enr
 from ..sources import advisories as adv_src
 from ..sources import build_config, exclusions, release_log, run_history, tags
@@ -447,6 +447,35 @@ def apply_exclusions(spark, folder):
     return buildopts.apply_exclusions(enriched(spark, folder), ex).select("branch", "hash", "applicability")
 
 
+def exclusions_report(spark, folder):
+    return exposure.exclusions_report(enriched(spark, folder), exclusions.exclusion_entries(_t(spark, folder, "exclusion_lines")))
+
+
+# ---------------------------------------------------------------- exposure of installed releases
+
+def advisory_audit(spark, folder):
+    return exposure.advisory_audit(_fixes(spark, folder), _entries(spark, folder))
+
+
+def missing_fixes(spark, folder):
+    return exposure.missing_fixes(_entries(spark, folder), _commits(spark, folder))
+
+
+def backport_lag(spark, folder):
+    return exposure.backport_lag(enriched(spark, folder), _entries(spark, folder), _commits(spark, folder))
+
+
+def release_exposure(spark, folder):
+    return _remember(spark, folder, "exposure", lambda: cut_lineage(exposure.release_exposure(
+        build_config.parse_build_config(_t(spark, folder, "config_lines")), _fixes(spark, folder), _entries(spark, folder),
+        enriched(spark, folder), exclusions.parse_exclusions(_t(spark, folder, "exclusion_lines")))))
+
+
+def security_patch_set(spark, folder):
+    return exposure.security_patch_set(release_exposure(spark, folder), _entries(spark, folder), enriched(spark, folder),
+                                       _commits(spark, folder))
+
+
 # ---------------------------------------------------------------- summaries
 
 def count_matches(spark, folder):

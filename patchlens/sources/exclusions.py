@@ -11,7 +11,12 @@ def parse_exclusions(exclusion_lines: DataFrame) -> DataFrame:
 
     Lines are trimmed of spaces and tabs; blanks and `#` comments are dropped.
     """
+    return exclusion_entries(exclusion_lines).drop("line_no")
+
+
+def exclusion_entries(exclusion_lines: DataFrame) -> DataFrame:
+    """The entries of `parse_exclusions` with the line_no where each first stands."""
     t = F.regexp_replace("line", r"^[ \t]+|[ \t]+$", "")
-    rows = exclusion_lines.select("kind", t.alias("_t")).where((F.col("_t") != "") & ~F.col("_t").startswith("#"))
+    rows = exclusion_lines.select("kind", "line_no", t.alias("_t")).where((F.col("_t") != "") & ~F.col("_t").startswith("#"))
     path = F.when(F.col("kind") == "dir", F.concat(F.regexp_replace("_t", "/+$", ""), F.lit("/"))).otherwise(F.col("_t"))
-    return rows.select("kind", path.alias("path")).distinct()
+    return rows.groupBy("kind", path.alias("path")).agg(F.min("line_no").alias("line_no"))
