@@ -143,11 +143,16 @@ def version_applicability(commits: DataFrame, branch: str, version: str,
     """(branch, hash, version_applicability) for one branch against release V.
 
     The release date comes from the unfiltered table (pass `dates` when the
-    input is filtered). It is one value, attached by a join of a one-row frame.
+    input is filtered).
     """
-    # (branch, version) is the key of release_dates: at most one row.
-    d = (dates if dates is not None else release_dates(commits)).where(
-        (F.col("branch") == branch) & (F.col("version") == version)
-    ).select("branch", F.col("release_ts").alias("_d"))
-    rows = commits.where(F.col("branch") == branch)
-    return rows.join(F.broadcast(d), "branch", "left").withColumn("version_applicability", applicability_label("_d")).drop("_d")
+    return versions_applicability(commits.where(F.col("branch") == branch), {branch: version},
+                                  dates if dates is not None else release_dates(commits))
+
+
+def versions_applicability(commits: DataFrame, versions: dict[str, str], dates: DataFrame) -> DataFrame:
+    """Add `version_applicability` against one release for each branch named; it is null on other branches."""
+    # (branch, version) is the key of release_dates: at most one row for each branch named.
+    named = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])
+    d = dates.where(F.col("version") == named[F.col("branch")]).select("branch", F.col("release_ts").alias("_d"))
+    label = F.when(F.col("branch").isin(list(versions)), applicability_label("_d"))
+    return commits.join(F.broadcast(d), "branch", "left").withColumn("version_applicability", label).drop("_d")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import filters as flt
-from ..operators.cve import commits_for_cves, cve_annotate, matching_hashes
-from ..operators.lineage import release_dates, version_applicability
-from ..operators.reshape import select_fields
+from ..operators.cve import commits_for_cves, cve_annotate, cve_xref, matching_hashes
+from ..operators.lineage import release_dates, versions_applicability
+from ..operators.reshape import DEFAULT_FIELDS, select_fields
 
 
 @dataclass
@@ -25,6 +25,7 @@ class Criteria:
     cc_stable: bool = False
     cc_security: bool = False
     has_fixes: bool = False
+    has_advisory: bool = False
     start: str | None = None
     end: str | None = None
     low: str | None = None
@@ -32,7 +33,7 @@ class Criteria:
     version_prefix: str | None = None
     description: str | None = None
     config: str | None = None
-    applicable_for: tuple[str, str] | None = None
+    applicable_for: dict[str, str] | None = None  # release to compare with, by branch
     applicable_labels: list[str] | None = None
     annotate: bool = False
     fields: list[str] = field(default_factory=list)
@@ -44,7 +45,8 @@ def query_commits(commits: DataFrame, fixes: DataFrame | None, c: Criteria) -> D
     Version bounds are checked before any job. Advisory IDs and hashes are
     pooled (advisory fix hashes of the chosen branches plus the hashes); when
     IDs are given and the pool is empty, no rows. Version applicability, its
-    label filter and advisory annotation are added when asked for.
+    label filter and advisory annotation are added when asked for; the first
+    is the field `ver-applicable`.
     """
     flt.check_version_bounds(c.low, c.high)
     all_rows = commits
@@ -64,6 +66,10 @@ def query_commits(commits: DataFrame, fixes: DataFrame | None, c: Criteria) -> D
     out = flt.filter_cc(out, c.cc_stable, c.cc_security)
     if c.has_fixes:
         out = flt.filter_has_fixes(out)
+    if c.has_advisory:
+        if fixes is None:
+            raise ValueError("has_advisory needs the advisory fixes")
+        out = cve_xref(out, fixes)
     out = flt.filter_date_range(out, c.start, c.end)
     out = flt.filter_version_range(out, c.low, c.high)
     if c.version_prefix:
@@ -73,12 +79,11 @@ def query_commits(commits: DataFrame, fixes: DataFrame | None, c: Criteria) -> D
     if c.config:
         out = flt.search_config(out, c.config)
     if c.applicable_for:
-        branch, version = c.applicable_for
-        out = version_applicability(out, branch, version, release_dates(all_rows))
+        out = versions_applicability(out, c.applicable_for, release_dates(all_rows))
         if c.applicable_labels:
             out = flt.filter_version_applicability(out, c.applicable_labels)
     if c.annotate and fixes is not None:
         out = cve_annotate(out, fixes)
     else:
         out = out.withColumn("cves", F.lit(None).cast("array<string>"))
-    return select_fields(out, c.fields or None)
+    return select_fields(out, c.fields or DEFAULT_FIELDS + ["ver-applicable"])
