@@ -50,9 +50,9 @@ def commit_store(spark: SparkSession, root: str) -> BatchTable:
 
 
 def advisory_stores(spark: SparkSession, root: str) -> tuple[BatchTable, BatchTable]:
-    """The advisory table and the long per-branch fix table."""
-    return (BatchTable(spark, f"{root}/advisories", StructType.fromDDL(ADVISORY_SCHEMA_DDL), []),
-            BatchTable(spark, f"{root}/cve_fixes", StructType.fromDDL(FIX_SCHEMA_DDL), ["branch"]))
+    """The advisory table and the long per-branch fix table, whose batches are committed together."""
+    advisories = BatchTable(spark, f"{root}/advisories", StructType.fromDDL(ADVISORY_SCHEMA_DDL), [])
+    return advisories, BatchTable(spark, f"{root}/cve_fixes", StructType.fromDDL(FIX_SCHEMA_DDL), ["branch"], advisories)
 
 
 @dataclass
@@ -131,7 +131,7 @@ def ingest_advisories(
 
     Failed fetches and error pages are dropped, pages without an advisory are
     reported, and the advisory and fix tables get one batch each, committed
-    together. Branches first seen in the pages are simply new values of the
+    together by one record. Branches first seen in the pages are simply new values of the
     long fix table.
     """
     adv, fixes = advisory_stores(spark, root)
@@ -145,10 +145,9 @@ def ingest_advisories(
         if parsed.isEmpty():
             log.info("advisory tables up to date: no new pages")
             return RunResult(None, 0)
-        batch = max(adv.next_batch(), fixes.next_batch())
+        batch = adv.next_batch()
         adv.write_batch(parsed, batch)
         fixes.write_batch(extract_cve_fixes(parsed), batch)
         n = adv.read([batch]).count()
-        fixes.commit(batch, fixes.read([batch]).count())
         adv.commit(batch, n)
         return RunResult(batch, n)

@@ -63,7 +63,6 @@ def seed_stores(spark: SparkSession, root: str, commits: DataFrame | None, advis
         adv, fx = advisory_stores(spark, root)
         adv.write_batch(advisories, 1)
         fx.write_batch(fixes, 1)
-        fx.commit(1, -1)
         adv.commit(1, -1)
 
 

@@ -28,15 +28,14 @@ def table_lock(root: str) -> threading.Lock:
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: list[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: list[str],
+                 log_of: BatchTable | None = None):
+        """With `log_of`, the table shares that table's batch log: one record commits a batch of both."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_batches"
+        self._log = log_of._log if log_of else f"{self.root}/_batches"
 
     def committed(self) -> list[int]:
         """Committed batch ids (one small row per run)."""
