@@ -32,7 +32,7 @@ LONGEST_RUN = 256
 KEY_BYTES = 50
 GATHERED_BYTES = 6 << 20  # text that one task describes before it sends runs on
 
-RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i8")])
+RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i8"), ("count", "<i8")])
 
 
 def _least(h: np.ndarray, width: int) -> np.ndarray:
@@ -44,8 +44,8 @@ def _least(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:len(h) - (width - size)], h[width - size:]) if size < width else h
 
 
-def runs_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
-    """All runs of some texts: anchor, hash of the run's bytes, document, first passage and number of passages."""
+def runs_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, versions: np.ndarray, length: int) -> np.ndarray:
+    """All runs of some texts: anchor, hash of the run's bytes, document and version, first passage and number of passages."""
     if len(data) < length:
         return np.empty(0, RUN)
     hashes = SpanHashes(data)
@@ -61,7 +61,8 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int)
     starts, ends = starts[inside[starts]], ends[inside[starts]]
     runs = np.empty(len(starts), RUN)
     runs["anchor"], runs["content"] = anchors[starts], hashes.of(starts, ends - 1 + length)
-    runs["doc"], runs["start"], runs["count"] = ids[owner[starts]], starts - offsets[owner[starts]], ends - starts
+    runs["doc"], runs["version"] = ids[owner[starts]], versions[owner[starts]]
+    runs["start"], runs["count"] = starts - offsets[owner[starts]], ends - starts
     return runs
 
 
@@ -80,17 +81,18 @@ def _packed(runs: np.ndarray) -> bytes:
     runs = runs[np.lexsort((runs["start"], runs["doc"]))]
     doc, start = np.diff(runs["doc"], prepend=0), runs["start"].copy()
     start[1:] -= np.where(doc[1:] == 0, runs["start"][:-1], 0)
-    small = np.stack([doc, start, runs["count"]]).astype("<i8").view(np.uint8).reshape(3, len(runs), 8).transpose(0, 2, 1)
+    small = np.stack([doc, start, runs["count"], runs["version"]]).astype("<i8").view(np.uint8).reshape(4, len(runs), 8).transpose(0, 2, 1)
     whole = runs["anchor"].tobytes() + runs["content"].tobytes() + small.tobytes()
     return len(runs).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(whole, asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
     n = int.from_bytes(data[:8], "little")
-    whole = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 40 * n, asbytes=True), np.uint8)
+    whole = np.frombuffer(pa.Codec("zstd").decompress(data[8:], 48 * n, asbytes=True), np.uint8)
     runs = np.empty(n, RUN)
     runs["anchor"], runs["content"] = whole[:8 * n].view("<u8"), whole[8 * n:16 * n].view("<u8")
-    doc, start, runs["count"] = np.ascontiguousarray(whole[16 * n:].reshape(3, 8, n).transpose(0, 2, 1)).view("<i8")[..., 0]
+    doc, start, runs["count"], runs["version"] = np.ascontiguousarray(
+        whole[16 * n:].reshape(4, 8, n).transpose(0, 2, 1)).view("<i8")[..., 0]
     runs["doc"] = np.cumsum(doc)
     sums, new = np.cumsum(start), (doc != 0) | (np.arange(n) == 0)
     runs["start"] = sums - (sums - start)[np.maximum.accumulate(np.where(new, np.arange(n), 0))] if n else start
@@ -141,11 +143,21 @@ class SuffixLevels:
         return earlier
 
 
-SPAN = "doc_id long, start long, stop long"
+SPAN = "doc_id long, _version long, start long, stop long"
+
+
+def _with_versions(docs: DataFrame) -> DataFrame:
+    """Add `_version`, which tells apart the texts of an id that stands on several; 0 for all other rows."""
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("_hash"))
+    several = texts.groupBy("doc_id").agg(F.min("_hash").alias("a"), F.max("_hash").alias("b")).where("a <> b").select("doc_id")
+    versions = stored(texts.join(several, "doc_id", "left_semi").distinct()
+                      .withColumn("_version", F.monotonically_increasing_id() + 1), "text-versions")
+    return (docs.withColumn("_hash", F.xxhash64("text")).join(versions, ["doc_id", "_hash"], "left")
+            .select(*docs.columns, F.coalesce("_version", F.lit(0).cast("long")).alias("_version")))
 
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Byte spans (`doc_id`, `start`, `stop`) covered by passages that an earlier document has; they may overlap."""
+    """Byte spans (`doc_id`, `_version`, `start`, `stop`) covered by passages that an earlier document has; they may overlap."""
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -154,7 +166,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in chunks(batch):
                 data, offsets = as_bytes(part["text"])
-                held.append(runs_of(data, offsets, part["doc_id"].to_numpy(), length))
+                held.append(runs_of(data, offsets, part["doc_id"].to_numpy(), part["_version"].to_numpy(), length))
                 size += len(data)
                 if size >= GATHERED_BYTES:
                     yield from send(np.concatenate(held))
@@ -201,10 +213,10 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def spans(runs: np.ndarray, open_: bool) -> pa.RecordBatch:
         anchor = pa.array(runs["anchor"].view(np.int64)) if open_ else pa.nulls(len(runs), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(runs["doc"]), pa.array(runs["start"]), pa.array(
-            runs["start"] + runs["count"] - 1 + length), anchor], ["doc_id", "start", "stop", "anchor"])
+        return pa.RecordBatch.from_arrays([*(pa.array(runs[c]) for c in ("doc", "version", "start")), pa.array(
+            runs["start"] + runs["count"] - 1 + length), anchor], ["doc_id", "_version", "start", "stop", "anchor"])
 
-    found = stored(docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    found = stored(docs.where("doc_id is not null and text is not null").select("doc_id", "_version", "text")
                    .mapInArrow(describe, "part long, runs binary, repeated boolean")
                    .repartition("part").sortWithinPartitions("part").mapInArrow(settle, SPAN + ", anchor long"), "runs")
 
@@ -212,10 +224,10 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in chunks(batch.filter(batch["open"].is_valid())):
                 texts = part["text"].cast(pa.binary()).to_pylist()
-                rows = [(r["anchor"], doc, r["start"], text[r["start"]:r["stop"]])
-                        for doc, text, own in zip(part["doc_id"].to_pylist(), texts, part["open"].to_pylist()) if text for r in own]
+                rows = [(r["anchor"], doc, version, r["start"], text[r["start"]:r["stop"]]) for doc, version, text, own in zip(
+                    part["doc_id"].to_pylist(), part["_version"].to_pylist(), texts, part["open"].to_pylist()) if text for r in own]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                    (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "doc_id", "start", "bytes"])
+                    (*[pa.int64()] * 4, pa.binary()))], ["anchor", "doc_id", "_version", "start", "bytes"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = SuffixLevels()
@@ -233,13 +245,14 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 cuts = np.flatnonzero((np.diff(earlier) != 1) | (np.diff(row[earlier]) != 0)) + 1
                 first, last = earlier[np.append(0, cuts)[:len(earlier)]], earlier[np.append(cuts, len(earlier))[:len(earlier)] - 1]
                 begin = part["start"].to_numpy()[row[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(docs_of[first]), pa.array(begin + within[first]),
-                                                  pa.array(begin + within[last] + length)], ["doc_id", "start", "stop"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(docs_of[first]), pa.array(part["_version"].to_numpy()[row[first]]), pa.array(begin + within[first]),
+                    pa.array(begin + within[last] + length)], ["doc_id", "_version", "start", "stop"])
 
-    open_ = (found.where("anchor is not null").groupBy("doc_id")
+    open_ = (found.where("anchor is not null").groupBy("doc_id", "_version")
              .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("open")))
-    scanned = (docs.select("doc_id", "text").join(open_, "doc_id", "left")
-               .mapInArrow(cut, "anchor long, doc_id long, start long, bytes binary")
+    scanned = (docs.select("doc_id", "_version", "text").join(open_, ["doc_id", "_version"], "left")
+               .mapInArrow(cut, "anchor long, doc_id long, _version long, start long, bytes binary")
                .repartition("anchor").sortWithinPartitions("doc_id", "start").mapInArrow(scan, SPAN))
     return found.where("anchor is null").drop("anchor").union(scanned)
 
@@ -257,10 +270,9 @@ def _merged(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 def _with_spans(docs: DataFrame, length: int, finish: Callable, schema) -> DataFrame:
     """Hand each row's kept bytes and removed spans to `finish(part, kept, spans)` in Arrow batches."""
-    clashing = (docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
-                .where("a <> b").select("doc_id"))
-    spans = (_repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-             .join(clashing, "doc_id", "left_anti"))
+    docs = _with_versions(docs)
+    spans = (_repeated_spans(docs, length).groupBy("doc_id", "_version")
+             .agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,7 +284,7 @@ def _with_spans(docs: DataFrame, length: int, finish: Callable, schema) -> DataF
                     kept.append(b"".join((text or b"")[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 yield finish(part, kept, removed)
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(run, schema)
+    return docs.join(spans, ["doc_id", "_version"], "left").mapInArrow(run, schema)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -282,7 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     documents, and overlaps count. A character that loses some of its bytes goes
     whole. All rows and columns stay. A null text stays null; a row without id
     is left as it is and removes nothing. Rows that share an id never remove from
-    each other, and are left whole if their texts differ.
+    each other.
     """
     columns = docs.columns
 

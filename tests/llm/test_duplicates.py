@@ -59,7 +59,8 @@ def test_components_of_a_chain(spark):
 
 @pytest.mark.parametrize("length", [50, 80])
 def test_repeats_equal_brute_force(spark, texts, length):
-    rows = [*enumerate([*texts, "ab" * 700, "x" + "ab" * 600]), (None, texts[0]), (500, texts[2]), (500, texts[1])]
+    rows = [*enumerate([*texts, "ab" * 700, "x" + "ab" * 600]), (None, texts[0]), (500, texts[2]), (500, texts[1]),
+            (501, "q" * 90 + texts[0][:200]), (501, "v" * 200), (502, "w" * 9 + "v" * 120)]
     first, want = {}, {}
     for i, t in rows:
         data = (t or "").encode()
@@ -68,7 +69,7 @@ def test_repeats_equal_brute_force(spark, texts, length):
                 first.setdefault(data[j:j + length], i)
     for i, t in rows:
         data, gone = (t or "").encode(), set()
-        if i is not None and i != 500:  # an id with two texts is left whole
+        if i is not None:
             for j in range(len(data) - length + 1):
                 if first[data[j:j + length]] < i:
                     gone.update(range(j, j + length))
