@@ -11,7 +11,8 @@ where their anchor is compared:
    text), the runs' bytes go through suffix arrays. Documents come in batches by
    id; each batch gets a suffix array, is merge-scanned against the levels that
    hold all earlier ones, and becomes a level itself. Levels of similar size
-   merge, so their number stays logarithmic.
+   merge, so their number stays logarithmic. An anchor with very many passages
+   would fill one task; its passages travel one by one, dealt by their own bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ ANCHOR = 16
 LONGEST_RUN = 256
 KEY_BYTES = 50
 GATHERED_BYTES = 6 << 20  # text that one task describes before it sends runs on
+CROWDED = 1 << 18  # passages on one anchor, from which on they are dealt over all tasks
+SENT_BYTES = 4 << 20
 
 RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i8"), ("count", "<i8")])
 
@@ -223,11 +226,31 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch.filter(batch["open"].is_valid())):
-                texts = part["text"].cast(pa.binary()).to_pylist()
-                rows = [(r["anchor"], doc, version, r["start"], text[r["start"]:r["stop"]]) for doc, version, text, own in zip(
-                    part["doc_id"].to_pylist(), part["_version"].to_pylist(), texts, part["open"].to_pylist()) if text for r in own]
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                    (*[pa.int64()] * 4, pa.binary()))], ["anchor", "doc_id", "_version", "start", "bytes"])
+                rows, size = [], 0
+                for row in stretches(part):
+                    rows.append(row)
+                    size += len(row[-1])
+                    if size >= SENT_BYTES:
+                        yield sent(rows)
+                        rows, size = [], 0
+                yield sent(rows)
+
+    def stretches(part: pa.RecordBatch) -> Iterator[tuple]:
+        texts = part["text"].cast(pa.binary()).to_pylist()
+        for doc, version, text, own in zip(part["doc_id"].to_pylist(), part["_version"].to_pylist(), texts, part["open"].to_pylist()):
+            for run in own if text else ():
+                start, stop = run["start"], run["stop"]
+                if not run["crowded"]:
+                    yield run["anchor"], doc, version, start, text[start:stop]
+                    continue
+                for i in range(start, stop - length + 1):
+                    passage = text[i:i + length]
+                    to = int.from_bytes(hashlib.blake2b(passage, digest_size=8).digest(), "little", signed=True)
+                    yield to, doc, version, i, passage
+
+    def sent(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+            (*[pa.int64()] * 4, pa.binary()))], ["to", "doc_id", "_version", "start", "bytes"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = SuffixLevels()
@@ -249,11 +272,14 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     pa.array(docs_of[first]), pa.array(part["_version"].to_numpy()[row[first]]), pa.array(begin + within[first]),
                     pa.array(begin + within[last] + length)], ["doc_id", "_version", "start", "stop"])
 
-    open_ = (found.where("anchor is not null").groupBy("doc_id", "_version")
-             .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("open")))
+    open_ = found.where("anchor is not null")
+    crowded = stored(open_.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start") - (length - 1)).alias("n"))
+                     .where(F.col("n") > CROWDED).select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
+    open_ = (open_.join(crowded, "anchor", "left").groupBy("doc_id", "_version")
+             .agg(F.collect_list(F.struct("anchor", "start", "stop", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("open")))
     scanned = (docs.select("doc_id", "_version", "text").join(open_, ["doc_id", "_version"], "left")
-               .mapInArrow(cut, "anchor long, doc_id long, _version long, start long, bytes binary")
-               .repartition("anchor").sortWithinPartitions("doc_id", "start").mapInArrow(scan, SPAN))
+               .mapInArrow(cut, "to long, doc_id long, _version long, start long, bytes binary")
+               .repartition("to").sortWithinPartitions("doc_id", "start").mapInArrow(scan, SPAN))
     return found.where("anchor is null").drop("anchor").union(scanned)
 
 

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from patchlens.llm import repeats
 from patchlens.llm.components import connected_components
 from patchlens.llm.fingerprints import compare
 from patchlens.llm.neardup import near_duplicates
@@ -57,8 +59,9 @@ def test_components_of_a_chain(spark):
     assert got == {i: 1 for i in range(1, 41)} | {90: 90, 91: 90}
 
 
-@pytest.mark.parametrize("length", [50, 80])
-def test_repeats_equal_brute_force(spark, texts, length):
+@pytest.mark.parametrize("length, crowded", [(50, repeats.CROWDED), (80, repeats.CROWDED), (50, 100)])
+def test_repeats_equal_brute_force(spark, texts, length, crowded, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     rows = [*enumerate([*texts, "ab" * 700, "x" + "ab" * 600]), (None, texts[0]), (500, texts[2]), (500, texts[1]),
             (501, "q" * 90 + texts[0][:200]), (501, "v" * 200), (502, "w" * 9 + "v" * 120)]
     first, want = {}, {}
@@ -81,6 +84,23 @@ def test_repeats_equal_brute_force(spark, texts, length):
     assert {i: sorted(t, key=str) for i, t in got.items()} == {i: sorted(t, key=str) for i, t in want.items()}
 
 
+def test_passages_of_a_crowded_anchor_spread_over_tasks(spark, monkeypatch):
+    r = random.Random(5)
+    phrase = "".join(r.choices("defghijk", k=60))
+    rows = [(i, "".join(r.choices("abc", k=60)) + phrase + "".join(r.choices("abc", k=60))) for i in range(40)]
+    docs = repeats._with_versions(spark.createDataFrame(rows, "doc_id long, text string"))
+
+    def tasks():
+        return repeats._repeated_spans(docs, 50).select(F.spark_partition_id()).distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        together = tasks()
+        monkeypatch.setattr(repeats, "CROWDED", 100)
+        assert tasks() > together
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_fingerprints_survive_shifts(spark, texts):
     t = texts[2]
     rows = spark.createDataFrame([(1, t, "moved " + t, texts[1]), (2, t, t, None), (3, None, "", t)],
