@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import parse_wallclock, strip_ws
+from ..plans.checkpoints import cut_lineage
 
 BRANCH_STATUS_TYPE = "array<struct<branch:string,last_version:string,latest_tag:string,new_commits:bigint>>"
 
@@ -16,21 +17,31 @@ def _field(lines: str, name: str) -> str:
     return f"filter(transform({lines}, l -> regexp_extract(l, '^\\\\s*{name}\\\\s*:\\\\s*(.*?)\\\\s*$', 1)), v -> v != '')"
 
 
+def number_blocks(run_history_lines: DataFrame) -> DataFrame:
+    """`line_no`, `line` and `block`, the number of closing rulers before the line.
+
+    Lines are range-partitioned by line_no; rulers are counted inside each
+    partition, and the totals of earlier partitions (one small row each) added.
+    """
+    t = strip_ws("line")
+    closer = (t.startswith("=") & (F.length(t) > 10)).cast("int")
+    lines = cut_lineage(run_history_lines.select("line_no", "line", closer.alias("_c")).repartitionByRange("line_no")
+                        .withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = lines.groupBy("_pid").agg(F.sum("_c").alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    return lines.withColumn("_in", F.coalesce(F.sum("_c").over(within), F.lit(0))).join(F.broadcast(offs), "_pid").select(
+        "line_no", "line", (F.col("_off") + F.col("_in")).alias("block"))
+
+
 def parse_run_history(run_history_lines: DataFrame) -> DataFrame:
     """Typed status records, one per block that holds `Last Run Time`.
 
     A trimmed line starting with `=` and longer than 10 characters closes a
-    block and belongs to it; the last block may be unclosed. Block ids come
-    from a running count of closing rulers, so the work is a single sort by
-    line_no (the history is small: one block per refresh run).
+    block and belongs to it; the last block may be unclosed.
     """
-    t = strip_ws("line")
-    closer = (t.startswith("=") & (F.length(t) > 10)).cast("int")
-    w = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    lines = run_history_lines.select("line_no", "line", closer.alias("_c")).withColumn(
-        "block", F.coalesce(F.sum("_c").over(w), F.lit(0))
-    )
-    blocks = lines.groupBy("block").agg(
+    blocks = number_blocks(run_history_lines).groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_ls"),
         F.max("line_no").alias("last_line_no"),
     ).withColumn("_l", F.transform("_ls", lambda s: s["line"]))
