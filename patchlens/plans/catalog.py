@@ -261,7 +261,7 @@ def lookup_cves(spark, folder):
 def read_cve_csv(spark, folder):
     out = fresh_dir(spark, "cve_csv")
     wide = cve.cves_to_wide(_parsed(spark, folder), _fixes(spark, folder))
-    sinks.write_delimited(wide.coalesce(1), out)
+    sinks.write_delimited(wide, out)
     return sinks.read_cve_csv(spark, out)
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from patchlens.plans import catalog
 from patchlens.sources import run_history
 
 
@@ -19,3 +20,7 @@ def test_history_blocks_are_numbered_across_partitions(uncoalesced):
     rows = got.withColumn("task", F.spark_partition_id()).collect()
     assert {r["line_no"]: r["block"] for r in rows} == {i: sum(x[1][0] == "=" for x in lines[:i]) for i in range(500)}
     assert len({r["task"] for r in rows}) > 1
+
+
+def test_advisory_csv_is_written_in_parts(uncoalesced, sf):
+    assert len(catalog.read_cve_csv(uncoalesced, sf).inputFiles()) > 1
