@@ -11,6 +11,7 @@ from patchlens.llm.neardup import near_duplicates
 from patchlens.llm.packing import pack
 from patchlens.llm.quality import learn_quality, score_quality
 from patchlens.llm.repeats import repeat_digests
+from patchlens.llm.scoring import score_texts
 from patchlens.llm.sharding import shard
 from patchlens.llm.topk import scaled_floor, top_products
 from patchlens.sources.tables import read_table
@@ -71,3 +72,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids and decode it again; digests of both."""
     return encoding_digests(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with language models learned from nine folds in ten."""
+    scored = score_texts(read_table(spark, folder, "documents"), _fold(10) != 0)
+    return scored.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
