@@ -48,10 +48,26 @@ def _tokens(part: Column) -> Column:
     return each.cast("bigint") * F.coalesce(part["units"], F.lit(1))
 
 
+def joined_texts(parts: Column) -> Column:
+    """The parts with neighbouring text parts joined, so a control string can't hide in two of them."""
+    def add(done: Column, p: Column) -> Column:
+        own = _visit(p, lambda t: F.struct(F.lit("text").alias("kind"), F.coalesce(t["text"], F.lit("")).alias("text")),
+                     lambda a: F.struct(a["kind"].alias("kind"), F.lit("").alias("text")))
+        last = F.try_element_at(done, F.lit(-1))
+        both = F.struct(F.lit("text").alias("kind"), F.concat(last["text"], own["text"]).alias("text"))
+        return F.when((F.size(done) > 0) & (own["kind"] == "text") & (last["kind"] == "text"),
+                      F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(own)))
+    return F.aggregate(parts, F.array().cast("array<struct<kind:string,text:string>>"), add)
+
+
 def flatten_parts(parts: Column) -> Column:
-    """A turn's formatted content: escaped text with a placeholder for each attachment."""
-    body = F.transform(parts, lambda p: _visit(
-        p, lambda t: escape(F.coalesce(t["text"], F.lit(""))), lambda a: F.concat(F.lit("<|"), a["kind"], F.lit("|>"))))
+    """A turn's formatted content: escaped text with a placeholder for each attachment.
+
+    Text parts that follow each other count as one text. After an attachment's
+    placeholder a new text begins.
+    """
+    body = F.transform(joined_texts(parts), lambda p: _visit(
+        p, lambda t: escape(t["text"]), lambda a: F.concat(F.lit("<|"), a["kind"], F.lit("|>"))))
     return F.coalesce(F.array_join(body, ""), F.lit(""))
 
 

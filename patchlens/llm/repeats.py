@@ -34,6 +34,7 @@ KEY_BYTES = 50
 GATHERED_BYTES = 6 << 20  # text that one task describes before it sends runs on
 CROWDED = 1 << 18  # passages on one anchor, from which on they are dealt over all tasks
 SENT_BYTES = 4 << 20
+WINDOW_BYTES = 1 << 20
 
 RUN = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i8"), ("count", "<i8")])
 
@@ -69,6 +70,18 @@ def runs_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, versions: np
     return runs
 
 
+def windows_of(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, versions: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """`runs_of` with bounded memory: a text beyond WINDOW_BYTES is described in windows that overlap by one byte less than a passage."""
+    if len(data) <= 2 * WINDOW_BYTES or len(ids) > 1:
+        yield runs_of(data, offsets, ids, versions, length)
+        return
+    for start in range(0, len(data), WINDOW_BYTES):
+        part = data[start:start + WINDOW_BYTES + length - 1]
+        runs = runs_of(part, np.array([0, len(part)]), ids, versions, length)
+        runs["start"] += start
+        yield runs
+
+
 def split_repeated(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs that no earlier document has unchanged, by anchor and content, and those that one has."""
     runs = runs[np.lexsort((runs["start"], runs["doc"], runs["content"], runs["anchor"]))]
@@ -169,11 +182,12 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in chunks(batch):
                 data, offsets = as_bytes(part["text"])
-                held.append(runs_of(data, offsets, part["doc_id"].to_numpy(), part["_version"].to_numpy(), length))
-                size += len(data)
-                if size >= GATHERED_BYTES:
-                    yield from send(np.concatenate(held))
-                    held, size = [], 0
+                for runs in windows_of(data, offsets, part["doc_id"].to_numpy(), part["_version"].to_numpy(), length):
+                    held.append(runs)
+                    size += min(len(data), WINDOW_BYTES)
+                    if size >= GATHERED_BYTES:
+                        yield from send(np.concatenate(held))
+                        held, size = [], 0
         if held:
             yield from send(np.concatenate(held))
 

@@ -124,3 +124,14 @@ def test_top_products_equal_brute_force(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(400) if i != q)[:10]
         assert sorted(got[q]) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert len(got) == 20
+
+
+def test_a_long_text_is_described_in_windows(monkeypatch):
+    monkeypatch.setattr(repeats, "WINDOW_BYTES", 300)
+    data = np.random.default_rng(5).integers(97, 123, 2_000).astype(np.uint8)
+    given = data, np.array([0, len(data)]), np.array([4]), np.array([0])
+
+    def passages(runs):
+        return sorted((r["start"] + i, r["anchor"]) for r in runs for i in range(r["count"]))
+    windows = list(repeats.windows_of(*given, 50))
+    assert len(windows) == 7 and passages(np.concatenate(windows)) == passages(repeats.runs_of(*given, 50))
