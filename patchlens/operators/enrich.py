@@ -96,15 +96,15 @@ def fix_chains(entries: DataFrame, commits: DataFrame, file_config: DataFrame) -
 
 def enrich_commits(entries: DataFrame, commits: DataFrame, file_config: DataFrame,
                    branch_settings: DataFrame, stable_addr: str = STABLE_LIST,
-                   security_addr: str = SECURITY_LIST) -> DataFrame:
+                   security_addr: str = SECURITY_LIST, edges: DataFrame | None = None) -> DataFrame:
     """The enriched commit table for the given log entries.
 
     entries: parse_release_log rows (branch, seq, hash, version, description).
     commits: parse_commit_export rows of the whole store (ancestors are looked
-    up there). Derived fields are computed once per distinct commit needed
+    up there), edges: their fix_edges, if known already. Derived fields are computed once per distinct commit needed
     (the logged ones and their chain ancestors), then joined to the entries.
     """
-    edges = cut_lineage(fix_edges(commits))
+    edges = cut_lineage(fix_edges(commits)) if edges is None else edges
     logged = entries.select("hash").distinct()
     roots = logged.join(edges.select("hash"), "hash", "left_semi")
     keys = fix_chain_keys(roots, edges)

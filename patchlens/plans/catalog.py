@@ -23,6 +23,7 @@ from ..sources import advisories as adv_src
 from ..sources import build_config, exclusions, release_log, run_history, tags
 from ..sources.commits import parse_commit_export
 from ..sources.tables import read_table
+from ..streaming import refresh as stream
 from . import jobs, refresh
 from .checkpoints import cut_lineage, fresh_dir, work_dir
 from .query import Criteria, query_commits as run_query
@@ -664,6 +665,16 @@ def read_commit_csv(spark, folder):
 
 # ---------------------------------------------------------------- streaming
 
+def _streamed(spark, folder) -> str:
+    """The root of the stores into which all lines and pages of the folder were streamed."""
+    root = fresh_dir(spark, "stream")
+    stream.run_refresh_stream(spark, folder, root, STABLE_ADDR, SECURITY_ADDR)
+    return root
+
+
 def refresh_stream(spark, folder):
-    from ..streaming.refresh import run_refresh_stream
-    return run_refresh_stream(spark, folder, fresh_dir(spark, "stream"), STABLE_ADDR, SECURITY_ADDR)
+    return stream.stream_result(spark, _streamed(spark, folder))
+
+
+def refresh_run_log(spark, folder):
+    return stream.run_totals(stream.run_log(spark, _streamed(spark, folder)))

@@ -18,12 +18,13 @@ from ..functions.exprs import version_key
 from ..functions.messages import SECURITY_LIST, STABLE_LIST
 from ..operators.buildopts import build_file_config
 from ..operators.enrich import COMMIT_COLUMNS, enrich_commits
+from ..operators.lineage import fix_edges
 from ..operators.stats import batch_summary
 from ..sources.advisories import extract_cve_fixes, parse_advisories, scan_advisories, warn_unparsed
 from ..sources.build_config import latest_config, parse_build_config
 from ..sources.commits import parse_commit_export
 from ..sources.release_log import parse_release_log, report_malformed
-from .checkpoints import cut_lineage
+from .checkpoints import cut_lineage, path_exists
 from .store import BatchTable, table_lock
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,55 @@ def advisory_stores(spark: SparkSession, root: str) -> tuple[BatchTable, BatchTa
     return advisories, BatchTable(spark, f"{root}/cve_fixes", StructType.fromDDL(FIX_SCHEMA_DDL), ["branch"], advisories)
 
 
+def revision_store(spark: SparkSession, root: str) -> BatchTable:
+    """Newer log positions and versions of stored commits, committed together with the commit table's batches."""
+    schema = StructType.fromDDL("branch string, hash string, seq bigint, version string")
+    return BatchTable(spark, f"{root}/commit_revisions", schema, [], commit_store(spark, root))
+
+
+def stored_commits(spark: SparkSession, root: str) -> DataFrame:
+    """The stored commit rows, each with its last revision.
+
+    Positions only fall and versions only move on while a log comes in, but a
+    revision holds both as of its batch, so the last batch is right.
+    """
+    rows, revisions = commit_store(spark, root).read(), revision_store(spark, root)
+    if not path_exists(spark, f"{revisions.root}/data"):
+        return rows
+    last = revisions.read(with_batch=True).groupBy("branch", "hash").agg(F.max_by(F.struct("seq", "version"), "batch").alias("_new"))
+    found = F.col("version").isNotNull()  # only commits of the export have a version
+    return rows.join(last, ["branch", "hash"], "left").withColumns({
+        "seq": F.coalesce("_new.seq", "seq"), "version": F.when(found, F.coalesce("_new.version", "version"))}).select(rows.columns)
+
+
+@dataclass
+class Sources:
+    """What enrichment looks commits up in, prepared once for any number of batches."""
+
+    commits: DataFrame
+    edges: DataFrame
+    file_config: DataFrame
+    settings: DataFrame
+    stable_addr: str
+    security_addr: str
+
+
+def prepare_sources(spark: SparkSession, root: str, commit_objects: DataFrame, source_tree: DataFrame, config_lines: DataFrame,
+                    stable_addr: str = STABLE_LIST, security_addr: str = SECURITY_LIST) -> Sources:
+    """Parse the export, its Fixes references, the source tree's build options and the latest configurations."""
+    commits = cut_lineage(parse_commit_export(commit_objects))
+    file_config = cut_lineage(build_file_config(source_tree))
+    file_config.write.mode("overwrite").parquet(f"{root}/file_config")
+    settings = cut_lineage(latest_config(parse_build_config(config_lines)))
+    return Sources(commits, cut_lineage(fix_edges(commits)), file_config, settings, stable_addr, security_addr)
+
+
+def enriched_rows(entries: DataFrame, sources: Sources) -> DataFrame:
+    """The enriched rows of some log entries."""
+    return enrich_commits(entries, sources.commits, sources.file_config, sources.settings, sources.stable_addr,
+                          sources.security_addr, sources.edges).select(*COMMIT_COLUMNS)
+
+
 @dataclass
 class RunResult:
     batch: int | None
@@ -88,13 +138,9 @@ def enrich_release_commits(
         if new_entries.isEmpty():
             log.info("commit table up to date: no new log entries")
             return RunResult(None, 0)
-        commits = parse_commit_export(commit_objects)
-        file_config = cut_lineage(build_file_config(source_tree))
-        file_config.write.mode("overwrite").parquet(f"{root}/file_config")
-        settings = latest_config(parse_build_config(config_lines))
-        rows = enrich_commits(new_entries, commits, file_config, settings, stable_addr, security_addr)
+        sources = prepare_sources(spark, root, commit_objects, source_tree, config_lines, stable_addr, security_addr)
         batch = store.next_batch()
-        store.write_batch(rows.select(*COMMIT_COLUMNS), batch)
+        store.write_batch(enriched_rows(new_entries, sources), batch)
         added = store.read([batch])
         n = added.count()
         for r in batch_summary(added).collect():

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.exprs import version_key
 from ..sources.release_log import parse_release_log
@@ -66,12 +67,15 @@ def seed_stores(spark: SparkSession, root: str, commits: DataFrame | None, advis
         adv.commit(1, -1)
 
 
+def advisory_resume_start(stored_days: DataFrame) -> DataFrame:
+    """One `start` day: the one after the last stored one, or the first advisory day when none are stored."""
+    return stored_days.agg(F.coalesce(F.date_add(F.max("day"), 1), F.to_date(F.lit(START_OF_ADVISORIES))).alias("start"))
+
+
 def advisory_resume_dates(spark: SparkSession, stored_days: DataFrame, as_of: dt.date) -> DataFrame:
-    """Days still to load: the day after the last stored one (or the first
-    advisory day when none are stored) through as_of; none when start is later."""
-    last = stored_days.agg(F.max("day").alias("d"))
-    start = F.coalesce(F.date_add("d", 1), F.to_date(F.lit(START_OF_ADVISORIES)))
-    return last.select(F.explode(
+    """Days still to load, from advisory_resume_start through as_of; none when the start is later."""
+    start = F.col("start")
+    return advisory_resume_start(stored_days).select(F.explode(
         F.when(start <= F.lit(as_of), F.sequence(start, F.lit(as_of), F.expr("interval 1 day")))
         .otherwise(F.array().cast("array<date>"))
     ).alias("day"))
@@ -97,37 +101,51 @@ def status_record(spark: SparkSession, run_ts: dt.datetime, branches: DataFrame,
     )
 
 
+def _started_run(spark: SparkSession, root: str) -> tuple[int, int, int, dt.date | None]:
+    """The run's number, the last batches of both stores and the first day to load, as they were before it began.
+
+    The first attempt at a run saves them ahead of all other writes. After a stop,
+    the next attempt goes on with the saved ones, as the run has no status record yet.
+    """
+    number = BatchTable(spark, f"{root}/run_status", StructType(), []).next_batch()
+    starts = BatchTable(spark, f"{root}/run_starts", StructType.fromDDL("commits int, advisories int, cve_start date"), [])
+    if number not in starts.committed():
+        stores = commit_store(spark, root), advisory_stores(spark, root)[0]
+        first_day = advisory_resume_start(stores[1].read().select("day")).first()[0]
+        state = spark.createDataFrame([(*(s.next_batch() - 1 for s in stores), first_day)], starts.schema)
+        starts.write_batch(state, number)
+        starts.commit(number, 1)
+    return (number, *starts.read([number]).first())
+
+
 def refresh_daily(spark: SparkSession, root: str, run_ts: dt.datetime, release_lines: DataFrame,
                   commit_objects: DataFrame, source_tree: DataFrame, config_lines: DataFrame,
                   advisory_pages: DataFrame, release_tags: DataFrame, stable_addr: str,
                   security_addr: str, cutoffs: DataFrame) -> DataFrame:
     """Bring both stores up to date, then append a status record to the history.
 
-    Counts are those of rows actually stored by this run; the status record is
-    written last, so a stopped run leaves no record and its rerun resumes.
+    The record counts every row stored since the run first began, also by attempts
+    that were stopped, so a run that is stopped anywhere and started again leaves
+    the tables and the record of a clean one. The record is the last write.
     """
-    adv, _ = advisory_stores(spark, root)
-    as_of = run_ts.date()
-    resume = advisory_resume_dates(spark, adv.read().select("day"), as_of)
-    first_day = resume.agg(F.min("day")).first()[0]
-
-    c = enrich_release_commits(spark, root, release_lines, commit_objects, source_tree, config_lines,
-                               stable_addr, security_addr)
-    a = ingest_advisories(spark, root, advisory_pages)
-    store = commit_store(spark, root)
-    added = store.read([c.batch]) if c.batch else store.read([]).where(F.lit(False))
-    per_branch = added.groupBy("branch").agg(F.count("*").alias("new_commits"))
+    number, commits_before, advisories_before, first_day = _started_run(spark, root)
+    enrich_release_commits(spark, root, release_lines, commit_objects, source_tree, config_lines, stable_addr, security_addr)
+    ingest_advisories(spark, root, advisory_pages)
+
+    def added(store: BatchTable, before: int) -> DataFrame:
+        return store.read([b for b in store.committed() if b > before])
+
+    per_branch = added(commit_store(spark, root), commits_before).groupBy("branch").agg(F.count("*").alias("new_commits"))
     branches = parse_release_log(release_lines).select("branch").distinct()
     tags = latest_release(release_tags).select("branch", F.col("tag").alias("latest_tag"))
     rows = (branches.join(F.broadcast(cutoffs.withColumnRenamed("cutoff_version", "last_version")), "branch", "left")
             .join(tags, "branch", "left").join(per_branch, "branch", "left")
             .select("branch", "last_version", "latest_tag", F.coalesce("new_commits", F.lit(0)).alias("new_commits")))
-    rec = status_record(spark, run_ts, rows, a.added, first_day)
+    rec = status_record(spark, run_ts, rows, added(advisory_stores(spark, root)[0], advisories_before).count(), first_day)
     history = BatchTable(spark, f"{root}/run_status", rec.schema, [])
-    with_hist = history.next_batch()
-    history.write_batch(rec, with_hist)
-    history.commit(with_hist, 1)
-    return history.read([with_hist])
+    history.write_batch(rec, number)
+    history.commit(number, 1)
+    return history.read([number])
 
 
 __all__ = ["history_cutoffs", "stored_commit_rows", "stored_advisory_rows", "new_commits", "seed_stores",

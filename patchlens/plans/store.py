@@ -47,14 +47,14 @@ class BatchTable:
         done = self.committed()
         return (done[-1] + 1) if done else 1
 
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """Rows of committed batches (or of the given ones)."""
+    def read(self, batches: list[int] | None = None, with_batch: bool = False) -> DataFrame:
+        """Rows of committed batches (or of the given ones), on request with their `batch`."""
         done = self.committed() if batches is None else batches
         full = StructType(list(self.schema.fields) + [StructField("batch", IntegerType())])
         if not done:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], full if with_batch else self.schema)
         df = self.spark.read.schema(full).parquet(f"{self.root}/data")
-        return df.where(F.col("batch").isin(done)).select(*self.schema.fieldNames())
+        return df.where(F.col("batch").isin(done)).select(*(full if with_batch else self.schema).fieldNames())
 
     def write_batch(self, df: DataFrame, batch: int) -> None:
         """Write (or rewrite) one batch folder; not visible until committed."""
@@ -63,7 +63,15 @@ class BatchTable:
             w = w.partitionBy(*self.partition_by)
         w.parquet(f"{self.root}/data/batch={batch}")
 
-    def commit(self, batch: int, rows: int) -> None:
-        """Record the batch as complete; this is the last write of a run."""
-        rec = self.spark.createDataFrame([(rows,)], "rows bigint")
-        rec.write.mode("overwrite").parquet(f"{self._log}/batch={batch}")
+    def commit(self, batch: int, rows: int, rows_read: int | None = None) -> None:
+        """Record the batch as complete, with the rows it stored and read; this is the last write of a run."""
+        rec = self.spark.createDataFrame([(rows, rows_read)], "rows bigint, rows_read bigint")
+        rec = rec.withColumn("finished_at", F.current_timestamp())
+        rec.coalesce(1).write.mode("overwrite").parquet(f"{self._log}/batch={batch}")
+
+    def log(self) -> DataFrame:
+        """The record of each committed batch: `batch`, `rows` stored, `rows_read` and `finished_at`."""
+        schema = "rows bigint, rows_read bigint, finished_at timestamp, batch int"
+        if not self.committed():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._log)

@@ -47,18 +47,26 @@ def parse_release_log(release_lines: DataFrame) -> DataFrame:
     spacing). A hash listed again keeps its first line_no as seq and takes
     version and subject from its last listing.
     """
+    return merge_entries(partial_entries(release_lines))
+
+
+def partial_entries(release_lines: DataFrame) -> DataFrame:
+    """What some of the lines say on each (branch, hash): its first and last position, and the last listing's fields."""
     rows = _split_lines(release_lines).where(F.size("_f") >= 2).select(
-        "branch",
-        "line_no",
-        F.col("_f")[0].alias("version"),
-        F.col("_f")[1].alias("hash"),
-        F.get(F.col("_f"), 2).alias("description"),
-    )
-    last = F.max_by(F.struct("version", "description"), "line_no")
-    return rows.groupBy("branch", "hash").agg(
-        F.min("line_no").cast("bigint").alias("seq"), last.alias("_last")
-    ).select("branch", "seq", "hash", F.col("_last.version").alias("version"),
-             F.col("_last.description").alias("description"))
+        "branch", F.col("_f")[1].alias("hash"), F.col("line_no").cast("bigint").alias("first_no"),
+        F.col("line_no").cast("bigint").alias("last_no"), F.col("_f")[0].alias("version"), F.get(F.col("_f"), 2).alias("description"))
+    return _merged(rows)
+
+
+def _merged(partial: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_no", "version", "description"))
+    return partial.groupBy("branch", "hash").agg(F.min("first_no").alias("first_no"), last.alias("_last")).select(
+        "branch", "hash", "first_no", "_last.*")
+
+
+def merge_entries(partial: DataFrame) -> DataFrame:
+    """Log entries from the partial entries of any split of the lines, in any order."""
+    return _merged(partial).select("branch", F.col("first_no").alias("seq"), "hash", "version", "description")
 
 
 def last_logged_version(release_lines: DataFrame) -> DataFrame:
