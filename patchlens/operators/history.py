@@ -9,7 +9,9 @@ are walked one by one.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,30 +20,47 @@ from ..functions.exprs import version_key
 from ..plans.checkpoints import cut_lineage
 from ..sources.tags import numeric_tags
 
+log = logging.getLogger(__name__)
+
 # This many doublings rank a line of 2^64 commits; only a commit that is its own ancestor needs more.
 _MAX_DOUBLING = 64
 # Depths are joined to ranges of depths by blocks of this many commits.
 _BLOCK = 4096
+# Results of this many rounds are kept apart before they are written as one.
+_MOST_PARTS = 8
+
+
+class History(NamedTuple):
+    """`lines` (hash, line, depth) places each commit; `crossings` (line, depth, to_line, to_depth) are the steps to a parent on another line."""
+
+    lines: DataFrame
+    crossings: DataFrame
 
 
 def parent_links(commits: DataFrame) -> DataFrame:
-    """(hash, parent, nth, parents): one row for each exported parent of a commit, nth from 0."""
-    links = commits.select("hash", F.size("parents").alias("parents"), F.posexplode("parents").alias("nth", "parent"))
-    return links.join(commits.select(F.col("hash").alias("parent")), "parent")
+    """(hash, parent, nth, parents): one row for each parent of a commit, exported or not, nth from 0."""
+    return commits.select("hash", F.size("parents").alias("parents"), F.posexplode("parents").alias("nth", "parent"))
 
 
-def commit_lines(commits: DataFrame, links: DataFrame) -> DataFrame:
-    """(hash, line, depth): each commit's line, named by its oldest commit, and its place there from 0.
+def place_commits(new: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(hash, line, depth): each new commit's line, named by its oldest commit, and its place there from 0.
 
     A commit's line is continued by one of the children that have it as first
-    parent; a merge goes before others, as it usually belongs to the trunk. The
-    places come from pointer doubling: each round doubles the distance of every
-    pointer, and commits whose pointer has come to the line's start leave the loop.
+    parent; a merge goes before others, as it usually belongs to the trunk. New
+    commits also continue the lines of `known` (same columns), whose places stay.
+    The places come from pointer doubling: each round doubles the distance of every
+    pointer, and commits whose pointer has come to a known place leave the loop.
     """
-    heirs = links.where("nth = 0").groupBy("parent").agg(F.max_by("hash", F.struct("parents", "hash")).alias("hash"))
-    state = cut_lineage(commits.select("hash").join(heirs, "hash", "left").select(
-        "hash", F.coalesce("parent", "hash").alias("at"), F.col("parent").isNotNull().cast("bigint").alias("depth"),
-        F.col("parent").isNull().alias("done")))
+    heirs = parent_links(new).where("nth = 0").groupBy("parent").agg(F.max_by("hash", F.struct("parents", "hash")).alias("hash"))
+    ahead = new.select(F.col("hash").alias("parent"), F.col("hash").alias("at"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done"))
+    if known is not None:
+        followed = known.select("line", (F.col("depth") - 1).alias("depth"))
+        ends = (known.join(heirs.select(F.col("parent").alias("hash")), "hash", "left_semi")
+                .join(followed, ["line", "depth"], "left_anti"))
+        ahead = ahead.union(ends.select("hash", "line", F.col("depth") + 1, F.lit(True)))
+    state = cut_lineage(new.select("hash").join(heirs.join(ahead, "parent"), "hash", "left").select(
+        "hash", F.coalesce("at", "hash").alias("at"), F.coalesce("depth", F.lit(0)).alias("depth"),
+        F.coalesce("done", F.lit(True)).alias("done")))
     done, open_ = [state.where("done")], state.where("not done")
     for _ in range(_MAX_DOUBLING):
         if open_.isEmpty():
@@ -55,12 +74,28 @@ def commit_lines(commits: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def line_crossings(links: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line, depth, to_line, to_depth): every commit with a parent on another line, and that parent's place."""
+    """(line, depth, to_line, to_depth): every link to an exported parent on another line, as places."""
     to = lines.select(F.col("hash").alias("parent"), F.col("line").alias("to_line"), F.col("depth").alias("to_depth"))
     return (links.select("hash", "parent").join(lines, "hash").join(to, "parent").where("line <> to_line")
             .select("line", "depth", "to_line", "to_depth"))
 
 
+def added_crossings(commits: DataFrame, placed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The crossings that newly placed commits add: their own, and those of known commits whose parent was missing until now."""
+    links = parent_links(commits.join(placed, "hash", "left_semi"))
+    if known is None:
+        return line_crossings(links, placed)
+    awaited = parent_links(commits.join(known, "hash", "left_semi")).join(
+        placed.select(F.col("hash").alias("parent")), "parent", "left_semi").select(*links.columns)
+    return line_crossings(links.union(awaited), known.union(placed))
+
+
+def index_history(commits: DataFrame) -> History:
+    """Place all commits anew. `plans.lines` keeps the places and adds only new commits."""
+    lines = cut_lineage(place_commits(commits))
+    return History(lines, cut_lineage(added_crossings(commits, lines)))
+
+
 def reached_lines(starts: DataFrame, crossings: DataFrame) -> DataFrame:
     """(tag, line, depth): for each start (same columns), every line it reaches and the greatest depth there.
 
@@ -93,7 +128,8 @@ def _in_stretches(lines: DataFrame, stretches: DataFrame) -> DataFrame:
             .where("depth > above and depth <= upto").drop("_block", "above", "upto"))
 
 
-def assign_releases(commits: DataFrame, release_tags: DataFrame, start: dict[str, str] | None = None) -> DataFrame:
+def assign_releases(commits: DataFrame, release_tags: DataFrame, start: dict[str, str] | None = None,
+                    index: History | None = None) -> DataFrame:
     """Rebuild each branch's release log from the history: (branch, version, hash, description, seq).
 
     A release holds the commits that its tag reaches through any parents and the
@@ -101,11 +137,9 @@ def assign_releases(commits: DataFrame, release_tags: DataFrame, start: dict[str
     the version to start after, by default the series' lowest tag. `seq` orders
     commits by release, then parents before children; unrelated commits of a
     release can be equal in it. A commit that two releases could claim goes to the
-    lower one.
+    lower one. `index` is the history of these commits, if it is at hand.
     """
-    links = cut_lineage(parent_links(commits))
-    lines = cut_lineage(commit_lines(commits, links))
-    crossings = cut_lineage(line_crossings(links, lines))
+    lines, crossings = index or index_history(commits)
 
     by_version = Window.partitionBy("branch").orderBy("vkey")
     tags = numeric_tags(release_tags, with_series_tag=False).select(
@@ -163,17 +197,58 @@ def tag_order_key(tag_col) -> F.Column:
                     rc.try_cast("bigint").alias("rc"))
 
 
-def first_containing_tag(commits: DataFrame, release_tags: DataFrame, entries: DataFrame) -> DataFrame:
-    """(hash, version): the logged version if any, else the lowest tag that reaches the commit through any parents, else null."""
-    links = cut_lineage(parent_links(commits))
-    lines = cut_lineage(commit_lines(commits, links))
-    reached = reached_lines(release_tags.join(lines, "hash").select("tag", "line", "depth"), line_crossings(links, lines))
-    # Each stretch of a line between two tags' depths belongs to the lowest tag that reaches its upper end or more.
-    higher = Window.partitionBy("line").orderBy(F.desc("depth")).rangeBetween(Window.unboundedPreceding, 0)
-    lowest = (reached.withColumn("best", F.min(F.struct(tag_order_key(F.col("tag")).alias("k"), "tag")).over(higher))
-              .groupBy("line", F.col("depth").alias("upto")).agg(F.first("best.tag").alias("tag")))
-    stretches = lowest.withColumn("above", F.coalesce(F.lag("upto").over(Window.partitionBy("line").orderBy("upto")), F.lit(-1)))
-    tagged = _in_stretches(lines, stretches).select("hash", F.regexp_replace("tag", "^v", "").alias("_tagged"))
+def _lowest_above(places: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add to places (line, depth, ...) `found`, the lowest rank of the marks (line, depth, rank) at or above them on their line.
+
+    Null without such a mark. A long line is split into blocks of depths: the
+    search runs within each, and only one lowest rank of each block is compared
+    along the whole line.
+    """
+    block = F.floor(F.col("depth") / _BLOCK).alias("_block")
+    rows = places.select("*", block, F.lit(True).alias("_place")).unionByName(
+        marks.select("line", "depth", F.col("rank").alias("_rank"), block), allowMissingColumns=True)
+    blocks = rows.groupBy("line", "_block").agg(F.min("_rank").alias("_least")).select(
+        "line", "_block", F.min("_least").over(
+            Window.partitionBy("line").orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)).alias("_higher"))
+    within = F.min("_rank").over(Window.partitionBy("line", "_block").orderBy(F.desc("depth")))
+    return (rows.withColumn("_within", within).where("_place").join(blocks, ["line", "_block"])
+            .select(*places.columns, F.least("_within", "_higher").alias("found")))
+
+
+def lowest_marks(starts: DataFrame, crossings: DataFrame) -> DataFrame:
+    """(line, depth, rank): where ranks enter lines, so that a commit's lowest one is the lowest at or above it.
+
+    Each round passes on, at every crossing, only the lowest rank that has come
+    there, and drops it where the other line already has one as low. What is kept
+    grows with the crossings, not with tags times lines.
+    """
+    new = cut_lineage(starts.select("line", "depth", "rank"))
+    marks, rounds = [new], 0
+    while not new.isEmpty():
+        rounds += 1
+        passed = (_lowest_above(crossings.join(new.select("line").distinct(), "line", "left_semi"), new).where("found is not null")
+                  .groupBy(F.col("to_line").alias("line"), F.col("to_depth").alias("depth")).agg(F.min("found").alias("rank")))
+        passed = cut_lineage(passed)
+        there = reduce(DataFrame.union, marks).join(passed.select("line").distinct(), "line", "left_semi")
+        new = cut_lineage(_lowest_above(passed, there).where("found is null or rank < found").drop("found"))
+        marks.append(new)
+        if len(marks) > _MOST_PARTS:
+            marks = [cut_lineage(reduce(DataFrame.union, marks))]
+    log.info("lowest tags settled after %d rounds", rounds)
+    return reduce(DataFrame.union, marks)
+
+
+def first_containing_tag(commits: DataFrame, release_tags: DataFrame, entries: DataFrame,
+                         index: History | None = None) -> DataFrame:
+    """(hash, version): the logged version if any, else the lowest tag that reaches the commit through any parents, else null.
+
+    `index` is the history of these commits, if it is at hand.
+    """
+    lines, crossings = index or index_history(commits)
+    starts = release_tags.join(lines, "hash").select(
+        "line", "depth", F.struct(tag_order_key(F.col("tag")).alias("k"), "tag").alias("rank"))
+    tagged = _lowest_above(lines, lowest_marks(starts, crossings)).select(
+        "hash", F.regexp_replace("found.tag", "^v", "").alias("_tagged"))
     logged = entries.groupBy("hash").agg(F.min_by("version", "seq").alias("_logged"))
     return commits.select("hash").join(logged, "hash", "left").join(tagged, "hash", "left").select(
         "hash", F.coalesce("_logged", "_tagged").alias("version"))

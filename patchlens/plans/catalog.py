@@ -26,6 +26,7 @@ from ..sources.tables import read_table
 from ..streaming import refresh as stream
 from . import jobs, refresh
 from .checkpoints import cut_lineage, fresh_dir, work_dir
+from .lines import stored_history
 from .query import Criteria, query_commits as run_query
 
 # Mailing-list addresses of the commit exports these queries read (the
@@ -37,7 +38,7 @@ SECURITY_ADDR = "security@kernel.example"
 EXAMPLE_IDS = ["CVE-2024-20012", "cve-2025-20013", "CVE-2024-20003", "CVE-2024-20010"]
 EXAMPLE_VERSION = ("6.1.y", "6.1.76")
 
-_memo: dict[tuple, DataFrame] = {}
+_memo: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, folder: str, what: str) -> tuple:
@@ -404,12 +405,18 @@ def version_applicable_report(spark, folder):
         "branch", "hash", "version", "description", "severity", "subsystem", "version_applicability")
 
 
+def _history_index(spark, folder):
+    return _remember(spark, folder, "history_index",
+                     lambda: stored_history(spark, store_root(spark, folder), _commits(spark, folder)))
+
+
 def assign_releases(spark, folder):
-    return history.assign_releases(_commits(spark, folder), _t(spark, folder, "release_tags"))
+    return history.assign_releases(_commits(spark, folder), _t(spark, folder, "release_tags"), index=_history_index(spark, folder))
 
 
 def first_containing_tag(spark, folder):
-    return history.first_containing_tag(_commits(spark, folder), _t(spark, folder, "release_tags"), _entries(spark, folder))
+    return history.first_containing_tag(_commits(spark, folder), _t(spark, folder, "release_tags"), _entries(spark, folder),
+                                        _history_index(spark, folder))
 
 
 def find_backports(spark, folder):

@@ -3,6 +3,7 @@
 import random
 
 from patchlens.operators import history
+from patchlens.plans.lines import stored_history
 
 COMMITS = "hash string, parents array<string>, description string"
 TAGS = "tag string, hash string, created_at timestamp"
@@ -62,3 +63,63 @@ def test_random_histories_match_a_walk(spark):
         for h in reach(tags[f"v1.0.{i}"]) - reach(tags[f"v1.0.{i - 1}"]):
             want.setdefault(("1.0.y", h), f"1.0.{i}")
     assert _releases(spark, parents, tags) == want
+
+
+def _lowest_by_walk(parents, tags):
+    """The plain walk: tags in order, each taking every ancestor that no lower one has taken."""
+    found = {}
+    for tag, start in tags.items():
+        todo = [start]
+        while todo:
+            if (h := todo.pop()) in parents and h not in found:
+                found[h] = tag.removeprefix("v")
+                todo += parents[h]
+    return found
+
+
+def _merging_history(r, merges):
+    """A trunk into which side branches, some of them merges themselves, are merged over and over."""
+    parents, trunk, sides = {"t0": []}, ["t0"], []
+    for i in range(1, merges + 1):
+        base = r.choice(trunk[-30:] + sides[-5:])
+        for j in range(r.randint(1, 3)):
+            parents[f"s{i}-{j}"] = [base]
+            base = f"s{i}-{j}"
+        if sides and r.random() < 0.3:
+            parents[f"n{i}"] = [base, r.choice(sides[-20:])]
+            base = f"n{i}"
+        sides.append(base)
+        parents[f"t{i}"] = [trunk[-1], base]
+        trunk.append(f"t{i}")
+    return parents, trunk, sides
+
+
+def test_lowest_tags_on_thousands_of_merges(spark, caplog):
+    parents, trunk, sides = _merging_history(random.Random(9), 3000)
+    tags = {f"v1.{i}": h for i, h in enumerate(random.Random(1).sample(trunk + sides, 40))}
+    commits, tag_rows = _tables(spark, parents, tags)
+    entries = spark.createDataFrame([], "branch string, seq long, version string, hash string")
+    with caplog.at_level("INFO", "patchlens.operators.history"):
+        rows = history.first_containing_tag(commits, tag_rows, entries).collect()
+    want = _lowest_by_walk(parents, tags)
+    assert {r["hash"]: r["version"] for r in rows} == {h: want.get(h) for h in parents}
+    assert int(caplog.messages[-1].split()[-2]) < 100
+
+
+def test_stored_history_places_only_new_commits(spark, tmp_path):
+    r = random.Random(3)
+    parents, trunk, sides = _merging_history(r, 60)
+    tags = {f"v1.0.{i}": h for i, h in enumerate(trunk[5::9], 1)}
+    order = r.sample(list(parents), len(parents))
+    places = {}
+    for upto in (len(order) // 2, len(order), len(order)):
+        part = {h: parents[h] for h in order[:upto]}
+        commits, tag_rows = _tables(spark, part, tags)
+        index = stored_history(spark, str(tmp_path), commits)
+        now = {x["hash"]: (x["line"], x["depth"]) for x in index.lines.collect()}
+        assert now.keys() == part.keys() and places.items() <= now.items() and len(set(now.values())) == len(now)
+        places = now
+        entries = spark.createDataFrame([], "branch string, seq long, version string, hash string")
+        found = {x["hash"]: x["version"] for x in history.first_containing_tag(commits, tag_rows, entries, index).collect()}
+        want = _lowest_by_walk(part, tags)
+        assert found == {h: want.get(h) for h in part}
