@@ -74,6 +74,14 @@ def parse_day(c: Column | str) -> Column:
     return F.coalesce(F.try_to_date(c, "yyyy-MM-dd"), F.try_to_date(c, "d/M/yyyy"))
 
 
+def days_between(start: str, end: str) -> Column:
+    """Days with fractions from one wall-clock time to another, whatever the session's time zone."""
+    def second(c: str) -> Column:
+        return F.datediff(c, F.lit("1970-01-01")) * F.lit(86_400).cast("long") + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    return (second(end) - second(start)) / 86_400
+
+
 def commit_link(h: Column | str) -> Column:
     return F.concat(F.lit(COMMIT_LINK_BASE), col_of(h))
 

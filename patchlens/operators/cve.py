@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.exprs import version_key
 
 # Prefixes are matched by an equi-join on their first digits (a hash join, no
-# nested loop) with the full prefix test as the residual condition.
+# nested loop) with the full prefix test as the residual condition. Each prefix
+# is keyed by its own length up to this one, so a short one widens only its own matches.
 FIX_KEY_WIDTH = 12
 TRACKED_BRANCHES = ["5.10.y", "6.1.y", "6.12.y"]
 
@@ -22,14 +23,17 @@ def advisory_fixes(advisories: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def _key_width(*hashes: DataFrame) -> int:
-    """The digits that every hash (first column) has, FIX_KEY_WIDTH at most."""
-    found = [h.agg(F.min(F.length(h.columns[0]))).first()[0] for h in hashes]
-    return min([FIX_KEY_WIDTH, *(n for n in found if n is not None)])
+def starting_with(whole: DataFrame, starts: DataFrame, text: str, start: str, on: list[str] = ()) -> DataFrame:
+    """Pairs of rows, equal in `on`, where column `text` of `whole` begins with column `start` of `starts`."""
+    keyed = starts.withColumn("_n", F.least(F.length(start), F.lit(FIX_KEY_WIDTH))).withColumn("_k", F.expr(f"substring({start}, 1, _n)"))
+    # The lengths in use, at most FIX_KEY_WIDTH + 1; `whole` is keyed once for each of them.
+    lengths = keyed.where("_n is not null").agg(F.collect_set("_n")).scalar()
+    return (whole.withColumn("_n", F.explode(lengths)).withColumn("_k", F.expr(f"substring({text}, 1, _n)"))
+            .join(keyed, [*on, "_n", "_k"]).where(F.col(text).startswith(F.col(start))).drop("_n", "_k"))
 
 
-def _keyed(commits: DataFrame, width: int) -> DataFrame:
-    return commits.withColumn("_h", F.lower("hash")).withColumn("_k", F.substring("_h", 1, width))
+def _hashes(commits: DataFrame) -> DataFrame:
+    return commits.select("branch", "hash", F.lower("hash").alias("_h"))
 
 
 def cve_annotate(commits: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -39,16 +43,11 @@ def cve_annotate(commits: DataFrame, fixes: DataFrame) -> DataFrame:
     are aggregated per (branch, hash) before the join, matches are gathered per
     commit, and the row count never changes.
     """
-    width = _key_width(fixes.select("fix_key"))
     per_fix = fixes.groupBy("branch", "fix_key").agg(
         F.sort_array(F.collect_list(F.struct("seq", "cve_id"))).alias("_ids")
-    ).select("branch", "fix_key", F.substring("fix_key", 1, width).alias("_k"),
-             F.transform("_ids", lambda s: s["cve_id"]).alias("_ids"))
-    keyed = _keyed(commits, width)
+    ).select("branch", "fix_key", F.transform("_ids", lambda s: s["cve_id"]).alias("_ids"))
     matched = (
-        keyed.select("branch", "hash", "_h", "_k")
-        .join(per_fix, ["branch", "_k"])
-        .where(F.col("_h").startswith(F.col("fix_key")))
+        starting_with(_hashes(commits), per_fix, "_h", "fix_key", ["branch"])
         .groupBy("branch", "hash")
         .agg(F.sort_array(F.collect_list(F.struct("fix_key", "_ids"))).alias("_m"))
         .select("branch", "hash", F.flatten(F.transform("_m", lambda s: s["_ids"])).alias("cves"))
@@ -58,11 +57,8 @@ def cve_annotate(commits: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def cve_xref(commits: DataFrame, fixes: DataFrame) -> DataFrame:
     """Commits some same-branch fix names by hash prefix; each kept once (semi join)."""
-    width = _key_width(fixes.select("fix_key"))
-    keys = fixes.select("branch", "fix_key", F.substring("fix_key", 1, width).alias("_k")).distinct()
-    k = _keyed(commits, width)
-    cond = (k["branch"] == keys["branch"]) & (k["_k"] == keys["_k"]) & k["_h"].startswith(keys["fix_key"])
-    return k.join(keys, cond, "left_semi").drop("_h", "_k")
+    found = starting_with(_hashes(commits), fixes.select("branch", "fix_key").distinct(), "_h", "fix_key", ["branch"])
+    return commits.join(found, ["branch", "hash"], "left_semi")
 
 
 def cve_join_exact(commits: DataFrame, fixes: DataFrame, branch: str, only_matched: bool = False) -> DataFrame:
@@ -82,10 +78,9 @@ def matching_hashes(commits: DataFrame, hashes: DataFrame | list[str]) -> DataFr
     if isinstance(hashes, list):
         hashes = commits.sparkSession.createDataFrame([(h,) for h in hashes], "h string")
     pool = hashes.select(F.lower(hashes.columns[0]).alias("_item")).where("_item is not null").distinct()
-    width = _key_width(pool, commits.select("hash"))
-    pool = pool.withColumn("_item_k", F.substring("_item", 1, width))
-    either = F.col("_h").startswith(F.col("_item")) | F.col("_item").startswith(F.col("_h"))
-    return _keyed(commits, width).join(pool, (F.col("_k") == F.col("_item_k")) & either, "left_semi").drop("_h", "_k")
+    named = commits.select("hash", F.lower("hash").alias("_h"))
+    found = starting_with(named, pool, "_h", "_item").select("hash").union(starting_with(pool, named, "_item", "_h").select("hash"))
+    return commits.join(found, "hash", "left_semi")
 
 
 def fix_hash_pool(fixes: DataFrame, ids: list[str], branches: list[str] | None = None) -> DataFrame:

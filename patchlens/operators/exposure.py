@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import branch_of_series, version_key
+from ..functions.exprs import branch_of_series, days_between, version_key
 from ..functions.messages import upstream_id
 from .buildopts import apply_exclusions, config_applicability
-from .cve import FIX_KEY_WIDTH
+from .cve import starting_with
 from .lineage import applicability_label, fix_edges, release_dates
 
 
@@ -17,14 +17,9 @@ def logged_fixes(fixes: DataFrame, entries: DataFrame) -> DataFrame:
 
     `hash` and `version` are those of the match if there is just one, else null.
     """
-    width = F.least(F.length("fix_key"), F.lit(FIX_KEY_WIDTH))
-    # One join for each length of key in use, of which there are FIX_KEY_WIDTH at most.
-    keys = fixes.select("branch", "fix_key", width.alias("_n")).where("_n > 0").distinct()
-    log = entries.select("branch", "hash", "version", F.lower("hash").alias("_h")).join(
-        keys.select("branch", "_n").distinct(), "branch")
-    found = (keys.withColumn("_k", F.expr("substring(fix_key, 1, _n)"))
-             .join(log.withColumn("_k", F.expr("substring(_h, 1, _n)")), ["branch", "_n", "_k"])
-             .where(F.col("_h").startswith(F.col("fix_key"))).groupBy("branch", "fix_key")
+    keys = fixes.select("branch", "fix_key").where("fix_key <> ''").distinct()
+    log = entries.select("branch", "hash", "version", F.lower("hash").alias("_h"))
+    found = (starting_with(log, keys, "_h", "fix_key", ["branch"]).groupBy("branch", "fix_key")
              .agg(F.count("*").alias("matches"), F.min(F.struct("hash", "version")).alias("_one")))
     one = F.when(F.col("matches") == 1, F.col("_one"))
     return fixes.join(found, ["branch", "fix_key"], "left").select(
@@ -45,11 +40,17 @@ def _with_upstream(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return rows.join(commits.select("hash", upstream_id("message", "hash").alias("upstream_id")), "hash")
 
 
+def carried_commits(entries: DataFrame, commits: DataFrame) -> DataFrame:
+    """(branch, upstream_id, since_version): the mainline commits that each branch took over, and the first release with each."""
+    mainline = commits.join(entries, "hash", "left_anti").select(F.col("hash").alias("upstream_id"))
+    return (_with_upstream(entries, commits).join(mainline, "upstream_id", "left_semi")
+            .groupBy("branch", "upstream_id").agg(F.min_by("version", "seq").alias("since_version")))
+
+
 def missing_fixes(entries: DataFrame, commits: DataFrame) -> DataFrame:
     """Mainline fixes that a branch still needs: it carries the faulty mainline commit, but not the one that mends it."""
     mainline = commits.join(entries, "hash", "left_anti")
-    carried = (_with_upstream(entries, commits).join(mainline.select(F.col("hash").alias("upstream_id")), "upstream_id", "left_semi")
-               .groupBy("branch", "upstream_id").agg(F.min_by("version", "seq").alias("since_version")))
+    carried = carried_commits(entries, commits)
     mends = fix_edges(commits).where("resolved").join(mainline.select("hash", "description", "commit_ts"), "hash")
     return (mends.join(carried.withColumnRenamed("upstream_id", "target"), "target")
             .select("branch", F.col("hash").alias("fix_hash"), "description", "commit_ts", F.col("target").alias("blamed_hash"), "since_version")
@@ -58,13 +59,10 @@ def missing_fixes(entries: DataFrame, commits: DataFrame) -> DataFrame:
 
 def backport_lag(rows: DataFrame, entries: DataFrame, commits: DataFrame) -> DataFrame:
     """Days from a mainline commit to the release that has its backport, per branch and severity of enriched rows."""
-    def second(c: str) -> Column:
-        return F.datediff(c, F.lit("1970-01-01")) * F.lit(86_400).cast("long") + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
-
     mainline = commits.join(entries, "hash", "left_anti").select(F.col("hash").alias("upstream_id"), F.col("commit_ts").alias("_begun"))
     lags = (_with_upstream(rows.select("branch", "hash", "version", "severity"), commits).join(mainline, "upstream_id")
             .join(release_dates(rows), ["branch", "version"])
-            .withColumn("lag", (second("release_ts") - second("_begun")) / 86_400).where("lag is not null"))
+            .withColumn("lag", days_between("_begun", "release_ts")).where("lag is not null"))
     return lags.groupBy("branch", "severity").agg(
         F.count("*").alias("commits"), F.expr("percentile(lag, 0.5)").alias("median_days"),
         F.expr("percentile_disc(0.9) within group (order by lag)").alias("p90_days"))

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import buildopts, cve, exposure, filters, history, lineage, reshape, sinks, stats
+from ..operators import audits, buildopts, cve, exposure, faults, filters, history, lineage, reshape, sinks, stats
 from ..operators import enrich as enr
 from ..sources import advisories as adv_src
 from ..sources import build_config, exclusions, release_log, run_history, tags
@@ -484,6 +484,33 @@ def security_patch_set(spark, folder):
                                        _commits(spark, folder))
 
 
+def shipped_regressions(spark, folder):
+    return faults.shipped_regressions(_entries(spark, folder), _commits(spark, folder), lineage.release_dates(enriched(spark, folder)))
+
+
+def upgrade_options(spark, folder):
+    return faults.upgrade_options(build_config.parse_build_config(_t(spark, folder, "config_lines")), _entries(spark, folder),
+                                  release_exposure(spark, folder), shipped_regressions(spark, folder))
+
+
+def backport_conflicts(spark, folder):
+    return faults.backport_conflicts(missing_fixes(spark, folder), _entries(spark, folder), _commits(spark, folder))
+
+
+# ---------------------------------------------------------------- checks of the records
+
+def release_log_audit(spark, folder):
+    return audits.release_log_audit(_entries(spark, folder), assign_releases(spark, folder), _t(spark, folder, "release_tags"))
+
+
+def config_change_impact(spark, folder):
+    return audits.config_change_impact(build_config.parse_build_config(_t(spark, folder, "config_lines")), enriched(spark, folder))
+
+
+def recover_origins(spark, folder):
+    return audits.recover_origins(_entries(spark, folder), _commits(spark, folder))
+
+
 # ---------------------------------------------------------------- summaries
 
 def count_matches(spark, folder):
