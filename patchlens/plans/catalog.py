@@ -669,9 +669,9 @@ def write_json(spark, folder):
 
 def write_by_branch(spark, folder):
     out = fresh_dir(spark, "by-branch")
-    sinks.write_by_branch(enriched(spark, folder).select("branch", "hash", "version", "description"), out, "parquet")
-    back = spark.read.parquet(out)
-    return stats.count_matches(back)
+    rows = enriched(spark, folder).select("branch", "hash", "version", "description")
+    sinks.write_by_branch(rows, out)
+    return sinks.written_counts(spark, out, rows.schema)
 
 
 def _wide(spark, folder) -> dict[str, DataFrame]:
