@@ -25,6 +25,7 @@ from ..sources.build_config import latest_config, parse_build_config
 from ..sources.commits import parse_commit_export
 from ..sources.release_log import parse_release_log, report_malformed
 from .checkpoints import cut_lineage, path_exists
+from .derived import derived
 from .store import BatchTable, table_lock
 
 log = logging.getLogger(__name__)
@@ -91,12 +92,16 @@ class Sources:
 
 def prepare_sources(spark: SparkSession, root: str, commit_objects: DataFrame, source_tree: DataFrame, config_lines: DataFrame,
                     stable_addr: str = STABLE_LIST, security_addr: str = SECURITY_LIST) -> Sources:
-    """Parse the export, its Fixes references, the source tree's build options and the latest configurations."""
+    """Parse the export, its Fixes references, the source tree's build options and the latest configurations.
+
+    Fixes references and build options are the costly ones. They are kept under
+    `root`, so runs on the same export or tree don't work them out again.
+    """
     commits = cut_lineage(parse_commit_export(commit_objects))
-    file_config = cut_lineage(build_file_config(source_tree))
-    file_config.write.mode("overwrite").parquet(f"{root}/file_config")
+    edges = derived(root, "fix_edges", commits, fix_edges)
+    file_config = derived(root, "file_config", source_tree, build_file_config)
     settings = cut_lineage(latest_config(parse_build_config(config_lines)))
-    return Sources(commits, cut_lineage(fix_edges(commits)), file_config, settings, stable_addr, security_addr)
+    return Sources(commits, edges, file_config, settings, stable_addr, security_addr)
 
 
 def enriched_rows(entries: DataFrame, sources: Sources) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from .checkpoints import path_exists
 
+LOG_SCHEMA = "rows bigint, rows_read bigint, finished_at timestamp, batch int"
+
 _locks: dict[str, threading.Lock] = {}
 _guard = threading.Lock()
 
@@ -41,7 +43,7 @@ class BatchTable:
         """Committed batch ids (one small row per run)."""
         if not path_exists(self.spark, self._log):
             return []
-        return sorted(int(r["batch"]) for r in self.spark.read.parquet(self._log).select("batch").distinct().collect())
+        return sorted(r["batch"] for r in self.spark.read.schema(LOG_SCHEMA).parquet(self._log).select("batch").collect())
 
     def next_batch(self) -> int:
         done = self.committed()
@@ -71,7 +73,6 @@ class BatchTable:
 
     def log(self) -> DataFrame:
         """The record of each committed batch: `batch`, `rows` stored, `rows_read` and `finished_at`."""
-        schema = "rows bigint, rows_read bigint, finished_at timestamp, batch int"
         if not self.committed():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._log)
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log)

@@ -1,6 +1,7 @@
 """The daily refresh after a stop, and the streaming refresh for any split, order and restart."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def _stop_after(monkeypatch, writes):
 
 
 def test_daily_refresh_stopped_after_any_write_leaves_the_record_of_a_clean_run(spark, sf, tables, monkeypatch):
-    cutoffs, _ = refresh.history_cutoffs(spark.read.parquet(f"{sf}/run_history_lines.parquet"))
+    cutoffs = refresh.history_cutoffs(spark.read.parquet(f"{sf}/run_history_lines.parquet"))[0].cache()
     half = tables["release_lines"].where("line_no % 2 = 0")
     pages = tables["advisory_pages"].where("fetched_at < '2025-01-01'")
 
@@ -48,12 +49,13 @@ def test_daily_refresh_stopped_after_any_write_leaves_the_record_of_a_clean_run(
         return _rows(refresh.refresh_daily(spark, root, dt.datetime(2026, 1, 1), lines, t["commit_objects"], t["source_tree"],
                                            t["config_lines"], landed, t["release_tags"], catalog.STABLE_ADDR, catalog.SECURITY_ADDR, cutoffs))
     clean, stopped = fresh_dir(spark, "clean"), fresh_dir(spark, "stopped")
-    for root in (clean, stopped):
-        run(root, half, pages)
+    run(clean, half, pages)
+    shutil.copytree(clean, stopped)
     want = run(clean)
     assert "kernel_status='UPDATED'" in want[0] and "cve_status='UPDATED'" in want[0]
     # The run writes its start, the commits, the advisories with their fixes and the record, and commits each of the four.
-    for writes in (1, 2, 1, 2, 1, 2, 3, 1):
+    # Each number lets one attempt get that many writes and commits further.
+    for writes in (1, 3, 3, 3, 1):
         with monkeypatch.context() as m:
             _stop_after(m, writes)
             with pytest.raises(_Stop):
