@@ -1,6 +1,7 @@
 """Packing and sharding of small made-up documents, with odd rows."""
 
 import os
+import random
 import struct
 from collections import defaultdict
 
@@ -60,6 +61,45 @@ def test_encoding_equals_the_library(docs, tokenizer):
 
 def test_best_fit_takes_the_tightest_bin():
     assert best_fit_decreasing([6, 5, 4, 3], 10) == ([0, 1, 0, 1], 2)
+    dice = random.Random(1)
+    for _ in range(200):
+        capacity = dice.randint(1, 40)
+        sizes = [dice.randint(1, 45) for _ in range(dice.randint(0, 30))]
+        rooms, want = [], {}
+        for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+            fits = [(room, b) for b, room in enumerate(rooms) if room >= sizes[i]]
+            if not fits:
+                rooms.append(max(capacity, sizes[i]))
+            want[i] = min(fits)[1] if fits else len(rooms) - 1
+            rooms[want[i]] -= sizes[i]
+        assert best_fit_decreasing(sizes, capacity) == ([want[i] for i in range(len(sizes))], len(rooms))
+
+
+def _fewest(sizes, capacity):
+    """The fewest bins that hold all items, by trying every way."""
+    def fits(left, rooms):
+        return not left or any(fits(left[1:], rooms[:b] + (room - left[0],) + rooms[b + 1:])
+                               for b, room in enumerate(rooms) if room >= left[0] and room not in rooms[:b])
+    return next(n for n in range(len(sizes) + 1) if fits(sorted(sizes, reverse=True), (capacity,) * n))
+
+
+@pytest.mark.parametrize("sizes", [[7, 5, 5, 3, 3, 3, 2, 2], [9, 8, 2, 1, 1, 4, 6, 5, 5], [10, 1]])
+def test_small_tables_fill_the_fewest_shards_of_a_capacity(spark, sizes):
+    rows = spark.createDataFrame(list(enumerate(sizes)), "shard long, size long")  # a name that the result uses too
+    got = shard(rows.withColumn("id", F.col("shard")), "id", "size", ["id"], capacity=10).toPandas()
+    assert got.groupby("shard")["size"].sum().max() <= 10
+    assert sorted(got["shard"].unique()) == list(range(_fewest(sizes, 10)))
+
+
+def test_many_cells_keep_the_capacity_and_leave_little_room(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 9_000).alias("g"), (F.col("id") % 97 + 1).alias("size"))
+    rows = rows.union(spark.createDataFrame([(-1, None, 9_000), (-2, None, 5)], "id long, g long, size long"))
+    got = shard(rows, "g", "size", ["id"], capacity=5_000).toPandas()
+    assert len(got) == 20_002 and got.groupby("g", dropna=False)["shard"].nunique().max() == 1
+    sums = got.groupby("shard")["size"].sum()
+    assert sorted(sums)[-2] <= 5_000 and sums.max() == 9_005
+    assert len(sums) <= 1.03 * (sums.sum() / 5_000)
+    assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in got.groupby("shard"))
 
 
 def test_shards_are_equal_and_keep_groups_together(spark):
