@@ -42,8 +42,6 @@ _SUBDIR = r"subdir-\$\((CONFIG_[A-Za-z0-9_]+)\)\s*[:+]?=\s*(.+)"
 _HOSTPROGS = r"hostprogs\s*[:+]?=\s*(.+)"
 
 _SYMBOL = r"^CONFIG_[A-Za-z0-9_]+$"
-# Settings of all tracked series together (about 10,000 symbols per file).
-_MAX_SETTINGS = 2_000_000
 
 
 def _dir_of(path: Column) -> Column:
@@ -296,9 +294,6 @@ def config_applicability(entries: DataFrame, configs: DataFrame, branch_settings
     has_cfg = branch_settings.select("branch").distinct().withColumn("_has", F.lit(True))
     e = entries.select("branch", "hash").join(configs.select("hash", "configs"), "hash", "left")
     sym = e.select("branch", "hash", F.explode("configs").alias("symbol"))
-    # One configuration per series: its size is bounded by the symbol count of
-    # a build configuration, so after a count check it is broadcast and a
-    # heavily used symbol cannot skew a shuffle join.
     settings = branch_settings.select("branch", "symbol", F.lower("value").alias("v"))
     vals = sym.join(settings, ["branch", "symbol"])
     rank = vals.groupBy("branch", "hash").agg(
@@ -329,7 +324,7 @@ def apply_exclusions(commits: DataFrame, exclusions: DataFrame) -> DataFrame:
     dirs = exclusions.where(F.col("kind") == "dir").select(F.col("path").alias("key"))
     dirs_bare = dirs.select(F.regexp_replace("key", "/$", "").alias("key"))
     keys = files.unionByName(dirs_bare).distinct()
-    paths = commits.select("branch", "hash", F.explode("files").alias("path")).distinct()
+    paths = commits.select("branch", "hash", F.explode("files").alias("path"))
     parts = F.split("path", "/")
     prefixes = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
                            lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))

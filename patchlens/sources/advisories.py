@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import html as _html
 import logging
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -31,12 +31,14 @@ INLINE_FIX_PATTERN = (
 )
 BARE_FIX_PATTERN = r"(?iU)(?:and\s+)?fixed\s+in\s+(\d+\.\d+(?:\.\d+)?)\s+with\s+commit\s+([0-9a-f]{12,40})"
 
-# Entities decoded natively; any other entity sends the page through
-# Python's html.unescape.
+# Entities decoded natively; a page with any other goes through the HTML parser.
 _NATIVE_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                     ("&#x27;", "'"), ("&apos;", "'"), ("&nbsp;", "\u00a0"), ("&amp;", "&")]
 _ANY_ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
+# Markup that patterns can't strip: comments, scripts and styles, a bare `<` in the text, and `>` inside an attribute.
+_ODD_MARKUP = r"""(?i)<!--|<(?:script|style)\b|<(?![a-z/!?])|<[a-z][^>]*=\s*(?:"[^"]*>|'[^']*>)"""
+
 
 def _strip_tags(c: Column) -> Column:
     return F.regexp_replace(c, r"<[^>]*>", "")
@@ -48,9 +50,40 @@ def _decode_native(c: Column) -> Column:
     return c
 
 
+class _PageText(HTMLParser):
+    """Collects a page's text and that of each <pre> element, without comments, scripts and styles."""
+
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self._page, self._blocks, self._depth = [], [], {"pre": 0, "script": 0, "style": 0}
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag in self._depth:
+            self._depth[tag] += 1
+            if tag == "pre" and self._depth[tag] == 1:
+                self._blocks.append("")
+
+    def handle_endtag(self, tag):
+        if self._depth.get(tag):
+            self._depth[tag] -= 1
+
+    def handle_data(self, data):
+        if self._depth["script"] or self._depth["style"]:
+            return
+        self._page.append(data)
+        if self._depth["pre"]:
+            self._blocks[-1] += data
+
+    def text(self) -> str:
+        blocks = "\n".join(self._blocks)
+        return blocks if blocks.strip() else "".join(self._page)
+
+
 @F.pandas_udf(StringType())
-def _unescape(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else _html.unescape(v))
+def _parsed_text(html: pd.Series) -> pd.Series:
+    return html.map(lambda page: _PageText(page).text())
 
 
 def scan_advisories(advisory_pages: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -94,20 +127,20 @@ def scan_advisories(advisory_pages: DataFrame, start: str | None = None, end: st
 
 def page_text(pages: DataFrame) -> DataFrame:
     """Adds `text`: all <pre> blocks joined by newlines, tags removed and entities
-    decoded; the whole page's text when that is blank."""
+    decoded; the whole page's text when that is blank.
+
+    Ordinary pages are read with built-in functions. Those with unusual markup or
+    entities go through an HTML parser, in Arrow batches.
+    """
     pre = F.array_join(F.regexp_extract_all("html", F.lit(r"(?is)<pre\b[^>]*>(.*?)</pre\s*>"), 1), "\n")
     raw = F.when(strip_ws(_decode_native(_strip_tags(pre))) != "", _strip_tags(pre)).otherwise(_strip_tags(F.col("html")))
     residue = F.col("_raw")
     for ent, _ in _NATIVE_ENTITIES:
         residue = F.replace(residue, F.lit(ent), F.lit(""))
-    with_raw = pages.withColumn("_raw", raw).withColumn("_odd", residue.rlike(_ANY_ENTITY))
-    plain = with_raw.where(~F.col("_odd")).drop("_odd")
-    odd = with_raw.where(F.col("_odd")).drop("_odd")
-    return (
-        plain.withColumn("text", _decode_native(F.col("_raw")))
-        .unionByName(odd.withColumn("text", _unescape(F.col("_raw"))))
-        .drop("_raw")
-    )
+    with_raw = pages.withColumn("_raw", raw).withColumn("_odd", F.col("html").rlike(_ODD_MARKUP) | residue.rlike(_ANY_ENTITY))
+    plain = with_raw.where(~F.col("_odd")).withColumn("text", _decode_native(F.col("_raw")))
+    odd = with_raw.where(F.col("_odd")).withColumn("text", _parsed_text("html"))
+    return plain.unionByName(odd).drop("_raw", "_odd")
 
 
 def parse_advisories(pages: DataFrame) -> DataFrame:
