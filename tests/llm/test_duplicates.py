@@ -135,3 +135,17 @@ def test_a_long_text_is_described_in_windows(monkeypatch):
         return sorted((r["start"] + i, r["anchor"]) for r in runs for i in range(r["count"]))
     windows = list(repeats.windows_of(*given, 50))
     assert len(windows) == 7 and passages(np.concatenate(windows)) == passages(repeats.runs_of(*given, 50))
+
+
+def test_texts_are_shuffled_once(spark, texts):
+    docs = spark.createDataFrame([(i, t, "made up") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        plan = remove_repeats(repeats.stored(docs, "docs"), 50)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(doc_id" in line and "_version" in line]
+    assert len([line for line in shuffles if "Reused" not in line]) == 3  # the texts, their open runs and their spans
