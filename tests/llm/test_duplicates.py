@@ -137,6 +137,25 @@ def test_a_long_text_is_described_in_windows(monkeypatch):
     assert len(windows) == 7 and passages(np.concatenate(windows)) == passages(repeats.runs_of(*given, 50))
 
 
+def test_equal_passages_of_a_crowded_anchor_meet_in_few_rows():
+    r = np.random.default_rng(6)
+    shared = r.integers(97, 123, 90)
+    meet, stretches = [], 0
+    for _ in range(2):
+        data = np.concatenate([r.integers(65, 91, 70), shared, r.integers(65, 91, 70)]).astype(np.uint8)
+        dealt = {}
+        for run in repeats.runs_of(data, np.array([0, len(data)]), np.array([1]), np.array([0]), 50):
+            part = data[run["start"]:run["start"] + run["count"] - 1 + 50]
+            for to, a, b in repeats.shared_stretches(part, int(run["anchor"].view(np.int64)), 50):
+                stretches += 1
+                dealt |= {part[i:i + 50].tobytes(): to for i in range(a, b - 49)}
+        assert len(dealt) == len(data) - 49
+        meet.append(dealt)
+    both = meet[0].keys() & meet[1].keys()
+    assert len(both) == 41 and all(meet[0][p] == meet[1][p] for p in both)
+    assert stretches < len(meet[0]) / 2
+
+
 def test_texts_are_shuffled_once(spark, texts):
     docs = spark.createDataFrame([(i, t, "made up") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
