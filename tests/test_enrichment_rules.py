@@ -7,9 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from patchlens.functions.messages import severity
 from patchlens.operators import cve, filters, sinks
 from patchlens.operators.lineage import resolve_short_hashes
 from patchlens.plans import catalog
+from patchlens.plans.checkpoints import fresh_dir
+from patchlens.plans.jobs import prepare_sources
 from tests.conftest import data_folder
 
 A, B, C = "abcdef1" + "1" * 33, "abcdef1" + "2" * 33, "9" * 40
@@ -70,3 +73,27 @@ def test_odd_tables_run(spark):
     assert catalog.parse_commit_export_query(spark, odd).count() == \
         spark.read.parquet(f"{odd}/commit_objects.parquet").select("hash").distinct().count()
     assert catalog.enrich_release_commits(spark, odd).where(F.col("severity").isNull()).count() == 0
+
+
+def test_severity_is_that_of_the_first_rule_found(spark):
+    rules = [(f"L{i}", f"r{i}", rf"\bword{i}\b", i % 2 == 0) for i in range(40)] + [("Last", "part", "ing", False)]
+    texts = {"word39 Word8 WORD7 word12": "r7", "WORD8 word30 word31": "r30", "sWORD1 word1s": None, "nothinG": "part", "word38\nword25": "r25",
+             "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "message string")
+    got = {r["message"]: r["s"]["severity_reason"] for r in df.select("message", severity("message", rules=rules).alias("s")).collect()}
+    assert got == texts
+
+
+def test_messages_are_read_before_commits_are_moved(spark):
+    day = "2024-05-03 11:48:53 +0530"
+    rows = [(A, [], day, day, "net: fix it", "net: fix it\n\nFixes: 99999999 (\"net: old\")", ["net/a.c"])] * 2 + [
+        (C, [], day, day, "net: old", "net: old\n\nCc: stable@vger.kernel.org", ["net/a.c"])]
+    export = spark.createDataFrame(rows, "hash string, parents array<string>, author_date string, commit_date string, "
+                                         "subject string, message string, files array<string>")
+    tree = spark.createDataFrame([("net/Makefile", "obj-$(CONFIG_A) += a.o"), ("net/a.c", None)], "path string, content string")
+    config = spark.createDataFrame([("config-6.1.1", 1, "CONFIG_A=y")], "config_name string, line_no long, line string")
+    found = prepare_sources(spark, fresh_dir(spark, "facts"), export, tree, config)
+    assert "message" not in found.facts.columns
+    got = {r["hash"]: (r["severity"], r["cc_stable"]) for r in found.facts.collect()}
+    assert found.facts.count() == 2 and got == {A: ("High", False), C: ("Unknown", True)}
+    assert [tuple(r) for r in found.edges.collect()] == [(A, C, True)]
