@@ -6,12 +6,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from patchlens.llm.attention import CONTEXT, WINDOW, AttentionLM, Vocabulary
 from patchlens.llm.manifest import check_manifest
 from patchlens.llm.prefixes import Parentheses, prefix_nodes
-from patchlens.llm.scoring import score_texts
+from patchlens.llm.scoring import _PARTS, ROUNDS, _learned_texts, _words, score_texts
+from patchlens.llm.tokens import library_ids, tokenizer_path
 
 
 def _sha(*parts):
@@ -113,3 +115,21 @@ def test_scores_of_texts(spark):
         assert abs(got[i]["base_score"] - base) < 1e-6 * max(1, -base) and got[i]["score"] < 0
     # Sun, moon, sun, star: what comes next follows from what came before, which single words can't tell.
     assert sum(got[i]["score"] for i in range(150, 200)) > 0.5 * sum(got[i]["base_score"] for i in range(150, 200))
+
+
+def test_every_token_of_the_learned_texts_is_learned(spark):
+    """All documents are learned once a pass, whatever the rounds, and each of their tokens is one window's target."""
+    texts = [f"sun{i} moon" * (i % 5) for i in range(40)]
+    learned = [i % 4 > 0 for i in range(40)]
+    docs = spark.createDataFrame(list(zip(range(40), texts, learned)), "doc_id long, text string, learned boolean")
+    model = AttentionLM(Vocabulary(np.ones(49_408)))
+    ids, offsets = library_ids(tokenizer_path(None))(pa.array([w for t, own in zip(texts, learned) if own for w in t.split()]))
+    want = Counter(ids.tolist()) + Counter({49_407: sum(learned)})
+    parts = docs.repartition(3).mapInArrow(_words, _PARTS).toArrow().to_batches()
+    for i in range(3):
+        found = Counter()
+        for start, stop, _ in ROUNDS:
+            for own, lengths in _learned_texts(iter(parts), tokenizer_path(None), 49_407, start, stop, 1):
+                for _, wanted, inside, _ in model._windows(own, lengths, 5, np.random.default_rng(i)):
+                    found.update(wanted[inside].tolist())
+        assert found == Counter({int(model.v.place[k]): n for k, n in want.items()})
