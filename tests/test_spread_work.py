@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from patchlens.operators.enrich import enrich_commits
 from patchlens.plans import catalog
 from patchlens.sources import run_history
 
@@ -24,3 +25,20 @@ def test_history_blocks_are_numbered_across_partitions(uncoalesced):
 
 def test_advisory_csv_is_written_in_parts(uncoalesced, sf):
     assert len(catalog.read_cve_csv(uncoalesced, sf).inputFiles()) > 1
+
+
+def test_enriched_rows_are_not_moved_for_what_is_known_per_branch(spark, capsys):
+    """The last joins of enrichment are on the hash alone. The commits are made up for the test."""
+    a, b = "a" * 40, "b" * 40
+    entries = spark.createDataFrame([("6.1.y", 1, a, "6.1.2"), ("5.10.y", 1, a, "5.10.3"), ("6.1.y", 2, b, "6.1.2")],
+                                    "branch string, seq long, hash string, version string")
+    commits = spark.createDataFrame([(a, None, None, "x: one", "x: one", ["x/a.c", "x/b.c"]), (b, None, None, "y: two", "y: two", ["gone.c"])],
+                                    "hash string, author_ts timestamp_ntz, commit_ts timestamp_ntz, description string, message string, files array<string>")
+    config = spark.createDataFrame([("x/a.c", None), ("x/b.c", "CONFIG_X")], "path string, symbol string")
+    settings = spark.createDataFrame([("6.1.y", "CONFIG_X", "m")], "branch string, symbol string, value string")
+    rows = enrich_commits(entries, commits, config, settings)
+    rows.explain(True)
+    joins = [x for x in capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].splitlines() if "Join " in x]
+    assert "hash" in joins[0] and "branch" not in joins[0] and "branch" not in joins[1]
+    assert {(r["branch"], r["hash"][0], *(r["configs"] or ()), r["config_note"], r["applicability"]) for r in rows.collect()} == {
+        ("6.1.y", "a", "CONFIG_X", None, "m-applicable"), ("5.10.y", "a", "CONFIG_X", None, None), ("6.1.y", "b", "File not found", "Not applicable")}
