@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import branch_of_series, days_between, version_key
-from ..functions.messages import upstream_id
 from .buildopts import apply_exclusions, config_applicability
 from .cve import starting_with
-from .lineage import applicability_label, fix_edges, release_dates
+from .lineage import applicability_label, fix_edges, linked_commits, release_dates
 
 
 def logged_fixes(fixes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def advisory_audit(fixes: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _with_upstream(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    return rows.join(commits.select("hash", upstream_id("message", "hash").alias("upstream_id")), "hash")
+    return rows.join(linked_commits(commits).select("hash", "upstream_id"), "hash")
 
 
 def carried_commits(entries: DataFrame, commits: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from patchlens.operators import exposure
+from patchlens.operators.lineage import linked_commits
 
 LOG = "branch string, seq long, hash string, version string"
 FIX = "source_url string, cve_id string, branch string, fixed_version string, fix_key string"
@@ -57,3 +58,7 @@ def test_security_patch_set(spark):
     found = [(r["position"], r["hash"], r["cves"], r["repairs"]) for r in
              exposure.security_patch_set(exposed, log, rows, _commits(spark)).orderBy("position").collect()]
     assert found == [(1, A, ["CVE-1", "CVE-2"], None), (2, B, None, [A])]
+    # Messages can be read beforehand.
+    linked = linked_commits(_commits(spark)).select("hash", "upstream_id")
+    assert [(r["position"], r["hash"], r["cves"], r["repairs"]) for r in
+            exposure.security_patch_set(exposed, log, rows, linked).orderBy("position").collect()] == found
