@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import branch_of_series, days_between, version_key
-from ..functions.messages import upstream_id
 from .exposure import carried_commits
-from .lineage import fix_edges
+from .lineage import fix_edges, linked_commits
 
 
 def shipped_regressions(entries: DataFrame, commits: DataFrame, dates: DataFrame) -> DataFrame:
@@ -17,10 +16,11 @@ def shipped_regressions(entries: DataFrame, commits: DataFrame, dates: DataFrame
     A repair's Fixes tag names the commit itself or the mainline commit that it was
     taken from. `dates` are the release dates; `days` is null where one is missing.
     """
+    commits = linked_commits(commits)
     edges = fix_edges(commits).where("resolved").select("hash", "target")
     log = entries.select("branch", "hash", "version")
     mainline = commits.join(entries, "hash", "left_anti").select(F.col("hash").alias("name"))
-    origins = (commits.join(entries, "hash", "left_semi").select("hash", upstream_id("message", "hash").alias("name"))
+    origins = (commits.join(entries, "hash", "left_semi").select("hash", F.col("upstream_id").alias("name"))
                .join(mainline, "name", "left_semi")
                # A backport can name only the commit that it repairs; that isn't where it comes from.
                .join(edges.withColumnRenamed("target", "name"), ["hash", "name"], "left_anti"))

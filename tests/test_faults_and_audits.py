@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from patchlens.operators import audits, cve, faults
+from patchlens.operators.lineage import linked_commits
 
 LOG = "branch string, seq long, hash string, version string"
 SETTINGS = "config_name string, config_version string, series string, symbol string, value string"
@@ -47,6 +48,8 @@ def test_shipped_regressions(spark):
     # The second repair names the mainline commit only as what it repairs, so it isn't itself taken for its copy.
     assert sorted((r["hash"], r["repair_hash"], r["description"], r["repair_version"], r["days"]) for r in found) == [
         (a, b, "taken", "6.1.10", 1.25), (a, c, "taken", "6.1.11", None)]
+    linked = linked_commits(commits)
+    assert "message" not in linked.columns and sorted(map(tuple, faults.shipped_regressions(log, linked, dates).collect())) == sorted(map(tuple, found))
 
 
 def test_upgrade_options_match_a_count(spark):
