@@ -121,7 +121,7 @@ def _started_run(spark: SparkSession, root: str) -> tuple[int, int, int, dt.date
 def refresh_daily(spark: SparkSession, root: str, run_ts: dt.datetime, release_lines: DataFrame,
                   commit_objects: DataFrame, source_tree: DataFrame, config_lines: DataFrame,
                   advisory_pages: DataFrame, release_tags: DataFrame, stable_addr: str,
-                  security_addr: str, cutoffs: DataFrame) -> DataFrame:
+                  security_addr: str, cutoffs: DataFrame, kept: str | None = None) -> DataFrame:
     """Bring both stores up to date, then append a status record to the history.
 
     The record counts every row stored since the run first began, also by attempts
@@ -129,7 +129,7 @@ def refresh_daily(spark: SparkSession, root: str, run_ts: dt.datetime, release_l
     the tables and the record of a clean one. The record is the last write.
     """
     number, commits_before, advisories_before, first_day = _started_run(spark, root)
-    enrich_release_commits(spark, root, release_lines, commit_objects, source_tree, config_lines, stable_addr, security_addr)
+    enrich_release_commits(spark, root, release_lines, commit_objects, source_tree, config_lines, stable_addr, security_addr, kept)
     ingest_advisories(spark, root, advisory_pages)
 
     def added(store: BatchTable, before: int) -> DataFrame:
