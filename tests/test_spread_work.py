@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from patchlens.operators import lineage
 from patchlens.operators.enrich import enrich_commits
 from patchlens.plans import catalog
+from patchlens.plans.checkpoints import cut_lineage
 from patchlens.sources import run_history
 
 
@@ -42,3 +44,17 @@ def test_enriched_rows_are_not_moved_for_what_is_known_per_branch(spark, capsys)
     assert "hash" in joins[0] and "branch" not in joins[0] and "branch" not in joins[1]
     assert {(r["branch"], r["hash"][0], *(r["configs"] or ()), r["config_note"], r["applicability"]) for r in rows.collect()} == {
         ("6.1.y", "a", "CONFIG_X", None, "m-applicable"), ("5.10.y", "a", "CONFIG_X", None, None), ("6.1.y", "b", "File not found", "Not applicable")}
+
+
+def test_the_last_steps_of_long_chains_dont_move_all_references(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(lineage, "cut_lineage", lambda df: steps.append(df._jdf.queryExecution().executedPlan().toString()) or cut_lineage(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([(str(i), str(i + 1), i < 5) for i in range(6)], "hash string, target string, resolved boolean")
+        keys = lineage.fix_chain_keys(spark.createDataFrame([("0",), ("3",)], "hash string"), edges).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r["root"], r["depth"], r["fix_hash"], r["resolved"]) for r in keys) == sorted(
+        (str(a), n, str(a + n), a + n < 6) for a in (0, 3) for n in range(1, 7 - a))
+    assert len(steps) == 6 and all("BroadcastHashJoin" in s and "hashpartitioning" not in s for s in steps[1:])
